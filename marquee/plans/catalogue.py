@@ -196,7 +196,7 @@ def _conflicting_sql() -> str:
     cols = ", ".join(MOVIE_COLUMNS)
     return f"""
 WITH v AS (SELECT movie_id, count(*) AS n_versions FROM (SELECT DISTINCT {cols} FROM movies) GROUP BY movie_id),
-a AS (SELECT movie_id, count(*) AS n_rows, list_filter([{flags}], x -> x IS NOT NULL) AS differing
+a AS (SELECT movie_id, count(*) AS n_rows, list_filter([{flags}], lambda x: x IS NOT NULL) AS differing
       FROM movies GROUP BY movie_id)
 SELECT a.movie_id, a.n_rows, v.n_versions, a.differing
 FROM a JOIN v ON a.movie_id = v.movie_id WHERE v.n_versions >= 2
