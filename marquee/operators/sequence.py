@@ -62,3 +62,44 @@ def with_session_start(df: DataFrame, key: str, ts: str, gap_seconds: int, out:
     return (local.join(carried.select(key, "_b", "_carry"), [key, "_b"])
             .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
             .drop("_prev", "_start", "_b", "_local", "_carry"))
+
+
+def with_prefix_sum(df: DataFrame, key: str, pos: str, value: str, out: str,
+                    chunk: int = 4096) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows strictly before ``pos``.
+
+    ``pos`` is an integer position unique within the key (a line number).
+    Positions are cut into chunks of ``chunk``; sums inside a chunk come from
+    a window over that chunk only, and the chunk totals before it from a
+    window over one row per chunk.
+    """
+    c = df.withColumn("_chunk", F.floor(F.col(pos) / F.lit(chunk)).cast("bigint"))
+    w_in = (Window.partitionBy(key, "_chunk").orderBy(pos)
+            .rowsBetween(Window.unboundedPreceding, -1))
+    local = c.withColumn("_local", F.coalesce(F.sum(value).over(w_in), F.lit(0)))
+    totals = c.groupBy(key, "_chunk").agg(F.sum(value).alias("_total"))
+    w_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.withColumn("_carry", F.coalesce(F.sum("_total").over(w_chunks), F.lit(0)))
+    return (local.join(carried.select(key, "_chunk", "_carry"), [key, "_chunk"])
+            .withColumn(out, F.col("_local") + F.col("_carry"))
+            .drop("_chunk", "_local", "_carry"))
+
+
+def with_last_marker(df: DataFrame, key: str, pos: str, marker: str, out: str,
+                     chunk: int = 4096) -> DataFrame:
+    """Add ``out``: the largest non-NULL ``marker`` among the key's rows at or before ``pos``.
+
+    With ``marker`` set to ``pos`` on the rows that open a group (and NULL
+    elsewhere) this labels every row with the position of its group's opening
+    row.  Chunked like :func:`with_prefix_sum`.
+    """
+    c = df.withColumn("_chunk", F.floor(F.col(pos) / F.lit(chunk)).cast("bigint"))
+    w_in = (Window.partitionBy(key, "_chunk").orderBy(pos)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = c.withColumn("_local", F.max(marker).over(w_in))
+    last = c.groupBy(key, "_chunk").agg(F.max(marker).alias("_last"))
+    w_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.withColumn("_carry", F.max("_last").over(w_chunks))
+    return (local.join(carried.select(key, "_chunk", "_carry"), [key, "_chunk"])
+            .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
+            .drop("_chunk", "_local", "_carry"))
