@@ -321,7 +321,7 @@ def genre_year_rollup(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
 
 GENRE_YEAR_ROLLUP_SQL = """
 WITH g AS (SELECT DISTINCT movie_id, genre FROM movie_genres WHERE genre IS NOT NULL),
-c AS (SELECT g.genre, CAST(year(r.rated_at) AS BIGINT) AS year, count(*) AS n
+c AS (SELECT g.genre, CAST(year(r.rated_at AT TIME ZONE 'UTC') AS BIGINT) AS year, count(*) AS n
       FROM ratings r JOIN g ON r.movie_id = g.movie_id
       WHERE r.rating IS NOT NULL AND r.rated_at IS NOT NULL GROUP BY 1, 2)
 SELECT genre, year, 'cell' AS level, n AS n_ratings FROM c
@@ -349,7 +349,7 @@ def genre_yearly_trend(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame
 
 GENRE_YEARLY_TREND_SQL = """
 WITH g AS (SELECT DISTINCT movie_id, genre FROM movie_genres WHERE genre IS NOT NULL),
-t AS (SELECT g.genre, CAST(year(r.rated_at) AS BIGINT) AS year, count(*) AS n, avg(r.rating) AS a
+t AS (SELECT g.genre, CAST(year(r.rated_at AT TIME ZONE 'UTC') AS BIGINT) AS year, count(*) AS n, avg(r.rating) AS a
       FROM ratings r JOIN g ON r.movie_id = g.movie_id
       WHERE r.rating IS NOT NULL AND r.rated_at IS NOT NULL GROUP BY 1, 2),
 f AS (SELECT genre, min(year) AS fy FROM t GROUP BY genre),

@@ -335,3 +335,8 @@ def run_top_profit_by_year_csv(spark: SparkSession, root: str, fmt: str = "csv")
 
 def run_high_rater_share_csv(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
     return high_rater_share(load_ratings(spark, root, fmt))
+
+
+EXPORT_MOVIES_CSV_SQL = """
+SELECT movie_id, title, summary, release_date, duration, cost, revenue, popularity FROM movies
+"""

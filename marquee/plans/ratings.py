@@ -407,3 +407,28 @@ def run_movie_daily_cumulative_ratings(spark: SparkSession, root: str) -> DataFr
 def run_popularity_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     c = catalog(spark, root)
     return popularity_rating_correlation(c.ratings, c.movies)
+
+
+def write_ratings_by_month(ratings: DataFrame, path: str) -> DataFrame:
+    """Write every rating row, unchanged, into a Parquet partition per UTC month of
+    rated_at ('YYYY-MM'; NULL times in a NULL partition), replacing any earlier output,
+    and return rows written per partition as read back.
+
+    Rows are range-partitioned on (month, user_id) before the write, so a busy
+    month is spread over several tasks while each task writes few partitions.
+    """
+    month = F.date_format(utc_date("rated_at"), "yyyy-MM")
+    out = ratings.withColumn("month", month).repartitionByRange("month", "user_id")
+    out.write.mode("overwrite").partitionBy("month").parquet(path)
+    back = ratings.sparkSession.read.schema(out.schema).parquet(path)
+    return back.groupBy("month").agg(F.count("*").alias("n_rows"))
+
+
+WRITE_RATINGS_BY_MONTH_SQL = """
+SELECT strftime(rated_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS n_rows FROM ratings GROUP BY 1
+"""
+
+
+def run_write_ratings_by_month(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_dir(spark, 'ratings_by_month')}/ratings"
+    return write_ratings_by_month(catalog(spark, root).ratings, path)
