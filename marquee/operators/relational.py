@@ -97,6 +97,18 @@ def agg_argmax(df: DataFrame, keys: Sequence[str], payload: Sequence[str],
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_pick.{p}").alias(p) for p in payload])
 
 
+def top_by_count(df: DataFrame, keys: Sequence[str], item: str, count: str) -> DataFrame:
+    """Per group, the row with the largest ``count``, the lowest ``item`` on ties.
+
+    Built from two hash aggregations and a join on the group's maximum, so it
+    stays a hash-based plan however many rows each group has (an ordered pick
+    on a struct would sort every row).
+    """
+    best = df.groupBy(*keys).agg(F.max(count).alias(count))
+    return (df.join(best, [*keys, count]).groupBy(*keys, count)
+            .agg(F.min(item).alias(item)).select(*keys, item, count))
+
+
 def agg_collect_list(df: DataFrame, keys: Sequence[str], column: str, out: str) -> DataFrame:
     """Sorted list of non-NULL values per group, repeats kept."""
     return df.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias(out))

@@ -15,18 +15,69 @@ from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
 
+# A key holding at least this share of the rows is hot.  There can be at most
+# 1 / HOT_SHARE hot keys, so their set is small enough to broadcast at any scale.
+HOT_SHARE = 0.001
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of ``df``'s rows (never more than 1 / share keys)."""
+    counts = df.groupBy(key).agg(F.count("*").alias("_n"))
+    total = df.agg(F.count("*").alias("_total"))
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col("_n") >= F.lit(share) * F.col("_total")).select(key))
 
-def _bucket(ts: str, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+
+def _split_hot(df: DataFrame, key: str, share: float) -> tuple[DataFrame, DataFrame]:
+    hot = F.broadcast(hot_keys(df, key, share))
+    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
 
 
 def with_previous_time(df: DataFrame, key: str, ts: str, out: str = "prev_ts",
-                       bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                       hot_share: float = HOT_SHARE) -> DataFrame:
     """Add ``out``: the ``ts`` of the row before each row in the key's time order.
 
-    Rows with equal times are adjacent, so a tie yields a zero gap.  The first
-    row of a key gets NULL.  ``ts`` must not be NULL.
+    Rows with equal times are adjacent, so a tie yields a zero gap; the first
+    row of a key gets NULL.  Ordinary keys use one window per key; the rows
+    of hot keys are handled per (key, day) so no task receives a whole hot key.
+    ``ts`` must not be NULL.
+    """
+    cold, hot = _split_hot(df, key, hot_share)
+    plain = cold.withColumn(out, F.lag(ts).over(Window.partitionBy(key).orderBy(ts)))
+    return plain.unionByName(_previous_time_bucketed(hot, key, ts, out))
+
+
+def with_session_start(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "session_start",
+                       hot_share: float = HOT_SHARE) -> DataFrame:
+    """Add ``out``: the time of the first row of the row's session.
+
+    A session starts at a key's first row and wherever ``ts`` exceeds the
+    previous row's by more than ``gap_seconds`` (exactly the gap stays in the
+    session).  Ordinary keys use one ordered window per key; hot keys are cut
+    into per-day fragments first (see :func:`_session_start_bucketed`).
+    ``ts`` must not be NULL.
     """
+    cold, hot = _split_hot(df, key, hot_share)
+    w = Window.partitionBy(key).orderBy(ts)
+    prev = F.lag(ts).over(w)
+    opens = F.when(prev.isNull() | (F.unix_micros(ts) - F.unix_micros(prev) > F.lit(gap_seconds * 1_000_000)),
+                   F.col(ts))
+    # A range frame takes every row tied with the current time, so tied rows
+    # agree on their session whatever order they sort in.
+    plain = (cold.withColumn("_start", opens)
+             .withColumn(out, F.max("_start").over(w.rangeBetween(Window.unboundedPreceding,
+                                                                    Window.currentRow)))
+             .drop("_start"))
+    return plain.unionByName(_session_start_bucketed(hot, key, ts, gap_seconds, out))
+
+
+def _bucket(ts: str, bucket_seconds: int) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+
+
+def _previous_time_bucketed(df: DataFrame, key: str, ts: str, out: str,
+                            bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Previous times for the rows of hot keys, one ordered pass per (key, bucket)."""
     b = df.withColumn("_b", _bucket(ts, bucket_seconds))
     local = b.withColumn("_lag", F.lag(ts).over(Window.partitionBy(key, "_b").orderBy(ts)))
     last = b.groupBy(key, "_b").agg(F.max(ts).alias("_last"))
@@ -36,32 +87,32 @@ def with_previous_time(df: DataFrame, key: str, ts: str, out: str = "prev_ts",
             .drop("_b", "_lag", "_carry"))
 
 
-def with_session_start(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "session_start",
-                       bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Add ``out``: the time of the first row of the row's session.
-
-    A session starts at a key's first row and wherever ``ts`` exceeds the
-    previous row's by more than ``gap_seconds`` (exactly the gap stays in the
-    session).  Session starts only grow with time, so the start of a row's
-    session is the largest start at or before it -- found inside the bucket
-    first, and from earlier buckets through the per-bucket summary otherwise.
+def _session_start_bucketed(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str,
+                            bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Session starts for the rows of hot keys.  Rows are first cut into fragments: runs inside one (key,
+    bucket) with no larger gap, found with one ordered pass per bucket.  The
+    fragments -- one row each, far fewer than rows -- are then chained per key
+    in time order, a fragment continuing the previous one's session when the
+    gap between them is small enough.  ``ts`` must not be NULL.
     """
-    p = with_previous_time(df, key, ts, "_prev", bucket_seconds)
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev"))
-    starts = F.when(F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts))
-    b = p.withColumn("_start", starts).withColumn("_b", _bucket(ts, bucket_seconds))
-    # A range frame takes every row tied with the current time, so rows with
-    # equal times always agree on their session whatever order they sort in.
-    w_local = (Window.partitionBy(key, "_b").orderBy(ts)
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local = b.withColumn("_local", F.max("_start").over(w_local))
-    summary = b.groupBy(key, "_b").agg(F.max("_start").alias("_last_start"))
-    w_prev = (Window.partitionBy(key).orderBy("_b")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = summary.withColumn("_carry", F.max("_last_start").over(w_prev))
-    return (local.join(carried.select(key, "_b", "_carry"), [key, "_b"])
-            .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
-            .drop("_prev", "_start", "_b", "_local", "_carry"))
+    gap = F.lit(gap_seconds * 1_000_000)
+    b = df.withColumn("_b", _bucket(ts, bucket_seconds))
+    w = Window.partitionBy(key, "_b").orderBy(ts)
+    prev = F.lag(ts).over(w)
+    b = b.withColumn("_open", (prev.isNull() | (F.unix_micros(ts) - F.unix_micros(prev) > gap)).cast("int"))
+    # A range frame counts every row tied with the current time, so tied rows
+    # always land in the same fragment whatever order they sort in.
+    b = b.withColumn("_frag", F.sum("_open").over(w.rangeBetween(Window.unboundedPreceding,
+                                                                    Window.currentRow)))
+    frags = b.groupBy(key, "_b", "_frag").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    wf = Window.partitionBy(key).orderBy("_b", "_frag")
+    before = F.lag("_last").over(wf)
+    starts = F.when(before.isNull() | (F.unix_micros("_first") - F.unix_micros(before) > gap), F.col("_first"))
+    chained = (frags.withColumn("_start", starts)
+               .withColumn(out, F.max("_start").over(wf.rowsBetween(Window.unboundedPreceding,
+                                                                     Window.currentRow)))
+               .select(key, "_b", "_frag", out))
+    return b.join(chained, [key, "_b", "_frag"]).drop("_b", "_open", "_frag")
 
 
 def with_prefix_sum(df: DataFrame, key: str, pos: str, value: str, out: str,

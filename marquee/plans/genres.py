@@ -19,7 +19,7 @@ from marquee.functions import (
 )
 from marquee.operators.relational import (
     agg_argmax, agg_collect_list, distinct_genres, filter_year_range, first_release_year,
-    movie_profile,
+    movie_profile, top_by_count,
 )
 from marquee.operators.topk import top_k_per_group
 from marquee.sources.tables import catalog
@@ -169,8 +169,7 @@ def genre_top_rater(ratings: DataFrame, movies: DataFrame, movie_genres: DataFra
     genres = distinct_genres(movie_genres).join(profile.select("movie_id"), "movie_id", "left_semi")
     rows = _rated(ratings).select("user_id", "movie_id", "rating").join(genres, "movie_id")
     counts = rows.groupBy("genre", "user_id").agg(F.count("*").alias("n_ratings"))
-    winners = agg_argmax(counts, ["genre"], ["user_id", "n_ratings"],
-                         [-F.col("n_ratings"), F.col("user_id")])
+    winners = top_by_count(counts, ["genre"], "user_id", "n_ratings")
     mine = rows.join(winners, ["genre", "user_id"]).join(profile, "movie_id")
     ext = _rating_extremes(mine, ["genre", "user_id", "n_ratings"])
     return ext.select("genre", "user_id", "n_ratings", "favorite_title", "max_rating",
@@ -213,8 +212,7 @@ def genre_top_rater_bag(ratings: DataFrame, movies: DataFrame, movie_genres: Dat
     g = movie_genres.where(F.col("genre").isNotNull()).select("movie_id", "genre")
     rows = _rated(ratings).select("user_id", "movie_id", "rating").join(g, "movie_id")
     counts = rows.groupBy("genre", "user_id").agg(F.count("*").alias("n_ratings"))
-    winners = agg_argmax(counts, ["genre"], ["user_id", "n_ratings"],
-                         [-F.col("n_ratings"), F.col("user_id")])
+    winners = top_by_count(counts, ["genre"], "user_id", "n_ratings")
     mine = rows.join(winners, ["genre", "user_id"])
     span = mine.groupBy("genre").agg(F.max("rating").alias("max_rating"),
                                      F.min("rating").alias("min_rating"))

@@ -34,8 +34,16 @@ def ingest_feed(landing_lines: DataFrame, feed: str, out: str, mode: str = "erro
     ``out/quarantine/<feed>`` as Parquet, and return the valid table as written."""
     valid, rejected = parse_feed(landing_lines, feed)
     valid = valid.select(*OUTPUT_COLUMNS[feed])
-    valid.write.mode(mode).parquet(f"{out}/{feed}")
-    rejected.write.mode(mode).parquet(f"{out}/quarantine/{feed}")
+    # Both outputs come from one parse: keep the parsed rows for the second
+    # write instead of parsing the feed again (recomputed from lineage if lost).
+    valid.persist()
+    rejected.persist()
+    try:
+        valid.write.mode(mode).parquet(f"{out}/{feed}")
+        rejected.write.mode(mode).parquet(f"{out}/quarantine/{feed}")
+    finally:
+        valid.unpersist()
+        rejected.unpersist()
     spark = landing_lines.sparkSession
     return spark.read.schema(valid.schema).parquet(f"{out}/{feed}")
 

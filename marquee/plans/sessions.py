@@ -22,14 +22,16 @@ def user_rating_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame
 
 
 USER_RATING_SESSIONS_SQL = """
-WITH r AS (SELECT user_id, movie_id, rated_at,
-                  lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) AS prev
-           FROM ratings WHERE rated_at IS NOT NULL),
-f AS (SELECT *, sum(CASE WHEN prev IS NULL OR rated_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-                OVER (PARTITION BY user_id ORDER BY rated_at ROWS UNBOUNDED PRECEDING) AS sid FROM r)
-SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end, count(*) AS n_ratings,
-       count(DISTINCT movie_id) AS n_movies
-FROM f GROUP BY user_id, sid
+WITH t AS (SELECT DISTINCT user_id, rated_at FROM ratings WHERE rated_at IS NOT NULL),
+f AS (SELECT user_id, rated_at,
+             CASE WHEN lag(rated_at) OVER w IS NULL OR rated_at - lag(rated_at) OVER w > INTERVAL 30 MINUTE
+                  THEN 1 ELSE 0 END AS opens
+      FROM t WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
+s AS (SELECT user_id, rated_at, sum(opens) OVER (PARTITION BY user_id ORDER BY rated_at) AS sid FROM f)
+SELECT r.user_id, min(r.rated_at) AS session_start, max(r.rated_at) AS session_end, count(*) AS n_ratings,
+       count(DISTINCT r.movie_id) AS n_movies
+FROM ratings r JOIN s ON r.user_id = s.user_id AND r.rated_at = s.rated_at
+GROUP BY r.user_id, s.sid
 """
 
 
