@@ -14,8 +14,9 @@ Update mode is used rather than append mode because append mode only emits a
 window once the watermark passes its end, which leaves the newest windows of a
 finite stream unreported.
 
-A streaming source over a folder reads the Parquet files whose names match
-``<table>.parquet``; each run takes a fresh checkpoint unless one is passed in.
+A streaming source over a folder reads the Parquet files of one table.  Each
+run takes fresh sink and checkpoint folders unless ``workdir`` names those of
+an earlier run, which is then resumed from its checkpoint.
 """
 
 from __future__ import annotations
@@ -37,9 +38,10 @@ WATERMARK = "15 days"  # accepts rows up to 14 days late, with a day of margin
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Read the Parquet table ``name`` under ``root`` as a stream of its files."""
+    """Read the Parquet table ``name`` under ``root`` as a stream of its files: ``<name>.parquet``
+    and any later ``<name>-<part>.parquet`` files landing in the same folder."""
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
+            .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
             .option("maxFilesPerTrigger", files_per_trigger)
             .parquet(root))
 
@@ -62,9 +64,10 @@ def current_rows(spark: SparkSession, sink: str, keys: Sequence[str], schema) ->
     return log.groupBy(*keys).agg(newest).select(*keys, "_v.*")
 
 
-def _folders(spark: SparkSession, job: str, checkpoint: str | None) -> tuple[str, str]:
-    base = run_dir(spark, job)
-    return f"{base}/sink", checkpoint or f"{base}/checkpoint"
+def _folders(spark: SparkSession, job: str, workdir: str | None) -> tuple[str, str]:
+    """Sink and checkpoint folders: under ``workdir`` when resuming a job, else fresh."""
+    base = workdir or run_dir(spark, job)
+    return f"{base}/sink", f"{base}/checkpoint"
 
 
 def _timed(s: DataFrame) -> DataFrame:
@@ -82,8 +85,8 @@ def hourly_partials(ratings_stream: DataFrame) -> DataFrame:
                     "user_id", "n", "s"))
 
 
-def run_stream_hourly_rating_counts(spark: SparkSession, root: str, checkpoint: str | None = None) -> DataFrame:
-    sink, ckpt = _folders(spark, "stream_hourly_rating_counts", checkpoint)
+def run_stream_hourly_rating_counts(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    sink, ckpt = _folders(spark, "stream_hourly_rating_counts", workdir)
     part = hourly_partials(stream_table(spark, root, "ratings", RATINGS))
     run_to_end(part, sink, ckpt)
     cur = current_rows(spark, sink, ["window_start", "window_end", "user_id"], part.schema)
@@ -102,10 +105,10 @@ FROM ratings WHERE rated_at IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2
 
 # -------------------------------------------------------- genre sliding windows
 
-def run_stream_genre_daily_sliding(spark: SparkSession, root: str, checkpoint: str | None = None) -> DataFrame:
+def run_stream_genre_daily_sliding(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Per genre, 24-hour windows sliding every hour, from the ratings stream joined to the
     (static) genre table."""
-    sink, ckpt = _folders(spark, "stream_genre_daily_sliding", checkpoint)
+    sink, ckpt = _folders(spark, "stream_genre_daily_sliding", workdir)
     genres = distinct_genres(catalog(spark, root).movie_genres)
     s = _timed(stream_table(spark, root, "ratings", RATINGS)).join(genres, "movie_id")
     part = (s.withWatermark("rated_at", WATERMARK)
@@ -133,8 +136,8 @@ FROM w GROUP BY 1, 2
 
 # ---------------------------------------------------------- running user totals
 
-def run_stream_user_running_counts(spark: SparkSession, root: str, checkpoint: str | None = None) -> DataFrame:
-    sink, ckpt = _folders(spark, "stream_user_running_counts", checkpoint)
+def run_stream_user_running_counts(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    sink, ckpt = _folders(spark, "stream_user_running_counts", workdir)
     s = stream_table(spark, root, "ratings", RATINGS).where(F.col("rating").isNotNull())
     part = s.groupBy("user_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("sum_rating"),
                                     F.max("rated_at").alias("last_at"))
@@ -153,10 +156,10 @@ FROM ratings WHERE rating IS NOT NULL GROUP BY user_id
 
 # ---------------------------------------------------------------- dedupe stream
 
-def run_stream_dedupe_ratings(spark: SparkSession, root: str, checkpoint: str | None = None) -> DataFrame:
+def run_stream_dedupe_ratings(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Drop re-delivered duplicates; the dedupe state is bounded by the watermark on
     rated_at, and distinct rows are appended to a Parquet sink."""
-    sink, ckpt = _folders(spark, "stream_dedupe_ratings", checkpoint)
+    sink, ckpt = _folders(spark, "stream_dedupe_ratings", workdir)
     s = (stream_table(spark, root, "ratings", RATINGS).where(F.col("rated_at").isNotNull())
          .withWatermark("rated_at", WATERMARK)
          .dropDuplicates(["user_id", "movie_id", "rating", "rated_at"]))
@@ -172,8 +175,8 @@ SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings WHERE rated_at
 
 # ------------------------------------------------------------ latest rating state
 
-def run_stream_latest_rating_state(spark: SparkSession, root: str, checkpoint: str | None = None) -> DataFrame:
-    sink, ckpt = _folders(spark, "stream_latest_rating_state", checkpoint)
+def run_stream_latest_rating_state(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    sink, ckpt = _folders(spark, "stream_latest_rating_state", workdir)
     s = _timed(stream_table(spark, root, "ratings", RATINGS))
     latest = F.max_by(F.struct("rating", "rated_at"), F.struct("rated_at", "rating"))
     part = (s.groupBy("user_id", "movie_id").agg(latest.alias("_l"), F.count("*").alias("n_rows"))
@@ -192,7 +195,7 @@ FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL GROUP BY user_id,
 
 # ----------------------------------------------------------------- user sessions
 
-def run_stream_user_sessions(spark: SparkSession, root: str, checkpoint: str | None = None) -> DataFrame:
+def run_stream_user_sessions(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Session windows of each user's ratings (30-minute gap).
 
     The stream keeps, under the watermark, a count per (user, movie, time); the
@@ -201,7 +204,7 @@ def run_stream_user_sessions(spark: SparkSession, root: str, checkpoint: str | N
     window has closed -- including the newest sessions of a finite stream,
     which a session window in append mode would never emit.
     """
-    sink, ckpt = _folders(spark, "stream_user_sessions", checkpoint)
+    sink, ckpt = _folders(spark, "stream_user_sessions", workdir)
     s = (stream_table(spark, root, "ratings", RATINGS).where(F.col("rated_at").isNotNull())
          .withWatermark("rated_at", WATERMARK)
          .groupBy("user_id", "movie_id", "rated_at").agg(F.count("*").alias("n")))
@@ -213,11 +216,11 @@ def run_stream_user_sessions(spark: SparkSession, root: str, checkpoint: str | N
 
 # -------------------------------------------------------- ingest of rating lines
 
-def run_stream_ingest_rating_lines(spark: SparkSession, root: str, checkpoint: str | None = None) -> DataFrame:
+def run_stream_ingest_rating_lines(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Parse delivered rating lines as they land: valid rows are appended to the typed
     table and rejected lines to the quarantine, each batch written idempotently."""
-    base = run_dir(spark, "stream_ingest_rating_lines")
-    ckpt = checkpoint or f"{base}/checkpoint"
+    base = workdir or run_dir(spark, "stream_ingest_rating_lines")
+    ckpt = f"{base}/checkpoint"
     lines = stream_table(spark, root, "landing_lines", LANDING_LINES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
