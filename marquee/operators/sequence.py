@@ -115,42 +115,41 @@ def _session_start_bucketed(df: DataFrame, key: str, ts: str, gap_seconds: int,
     return b.join(chained, [key, "_b", "_frag"]).drop("_b", "_open", "_frag")
 
 
-def with_prefix_sum(df: DataFrame, key: str, pos: str, value: str, out: str,
-                    chunk: int = 4096) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows strictly before ``pos``.
-
-    ``pos`` is an integer position unique within the key (a line number).
-    Positions are cut into chunks of ``chunk``; sums inside a chunk come from
-    a window over that chunk only, and the chunk totals before it from a
-    window over one row per chunk.
+def with_record_start(df: DataFrame, key: str, pos: str, quotes: str, empty: str,
+                      out: str = "record_start", chunk: int = 4096) -> DataFrame:
+    """Group the physical lines of a quoted text file into records.
+
+    ``pos`` is the line number (unique within ``key``), ``quotes`` the number of
+    quote characters on the line and ``empty`` whether the line is empty.  A
+    line is inside a record when the quotes on the earlier lines of its file are
+    unbalanced (an odd count); a line outside opens a new record unless it is
+    empty, in which case it is skipped.  Adds ``out``: the line number that
+    opened the line's record, NULL for a skipped line.
+
+    Lines are cut into chunks of ``chunk`` line numbers.  One ordered pass per
+    chunk computes, for both possible parities entering the chunk, the latest
+    record opening so far; a window over one summary row per chunk then fixes
+    each chunk's real entering parity and the record still open from earlier
+    chunks.  No task ever holds more than one chunk of a file.
     """
     c = df.withColumn("_chunk", F.floor(F.col(pos) / F.lit(chunk)).cast("bigint"))
-    w_in = (Window.partitionBy(key, "_chunk").orderBy(pos)
-            .rowsBetween(Window.unboundedPreceding, -1))
-    local = c.withColumn("_local", F.coalesce(F.sum(value).over(w_in), F.lit(0)))
-    totals = c.groupBy(key, "_chunk").agg(F.sum(value).alias("_total"))
-    w_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.withColumn("_carry", F.coalesce(F.sum("_total").over(w_chunks), F.lit(0)))
-    return (local.join(carried.select(key, "_chunk", "_carry"), [key, "_chunk"])
-            .withColumn(out, F.col("_local") + F.col("_carry"))
-            .drop("_chunk", "_local", "_carry"))
-
-
-def with_last_marker(df: DataFrame, key: str, pos: str, marker: str, out: str,
-                     chunk: int = 4096) -> DataFrame:
-    """Add ``out``: the largest non-NULL ``marker`` among the key's rows at or before ``pos``.
-
-    With ``marker`` set to ``pos`` on the rows that open a group (and NULL
-    elsewhere) this labels every row with the position of its group's opening
-    row.  Chunked like :func:`with_prefix_sum`.
-    """
-    c = df.withColumn("_chunk", F.floor(F.col(pos) / F.lit(chunk)).cast("bigint"))
-    w_in = (Window.partitionBy(key, "_chunk").orderBy(pos)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = c.withColumn("_local", F.max(marker).over(w_in))
-    last = c.groupBy(key, "_chunk").agg(F.max(marker).alias("_last"))
-    w_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last.withColumn("_carry", F.max("_last").over(w_chunks))
-    return (local.join(carried.select(key, "_chunk", "_carry"), [key, "_chunk"])
-            .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
-            .drop("_chunk", "_local", "_carry"))
+    w = Window.partitionBy(key, "_chunk").orderBy(pos)
+    before = F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    c = c.withColumn("_par", before)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for carry in (0, 1):
+        opens = (((F.col("_par") + carry) % 2) == 0) & ~F.col(empty)
+        c = c.withColumn(f"_last{carry}", F.max(F.when(opens, F.col(pos))).over(upto))
+    summary = c.groupBy(key, "_chunk").agg((F.sum(quotes) % 2).alias("_total"),
+                                           F.max("_last0").alias("_end0"), F.max("_last1").alias("_end1"))
+    wc = Window.partitionBy(key).orderBy("_chunk")
+    summary = summary.withColumn(
+        "_carry", F.coalesce(F.sum("_total").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2)
+    summary = summary.withColumn("_end", F.when(F.col("_carry") == 0, F.col("_end0")).otherwise(F.col("_end1")))
+    summary = summary.withColumn("_open_before", F.max("_end").over(wc.rowsBetween(Window.unboundedPreceding, -1)))
+    j = c.join(summary.select(key, "_chunk", "_carry", "_open_before"), [key, "_chunk"])
+    inside = ((F.col("_par") + F.col("_carry")) % 2) == 1
+    local = F.when(F.col("_carry") == 0, F.col("_last0")).otherwise(F.col("_last1"))
+    start = F.when(inside | ~F.col(empty), F.coalesce(local, F.col("_open_before")))
+    return (j.withColumn(out, start)
+            .drop("_chunk", "_par", "_last0", "_last1", "_carry", "_open_before"))

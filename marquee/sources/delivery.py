@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.sequence import with_last_marker, with_prefix_sum
+from marquee.operators.sequence import with_record_start
 
 FEEDS = ("movies", "movie_genres", "ratings")
 
@@ -123,20 +123,19 @@ def parse_rating_lines(landing_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ------------------------------------------------------------------ movie lines
 
-def movie_records(landing_lines: DataFrame) -> DataFrame:
+def movie_records(landing_lines: DataFrame, chunk: int = 4096) -> DataFrame:
     """Physical movie lines grouped into CSV records: (file_name, line_no, delivery_date, text).
 
     ``line_no`` is the record's first line and ``text`` its lines joined by a
-    newline.  Empty lines outside a quoted field are skipped.
+    newline.  Empty lines outside a quoted field are skipped.  ``chunk`` is the
+    number of line numbers one task scans at a time.
     """
     lines = feed_lines(landing_lines, "movies")
     q = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
-    lines = lines.select("file_name", "line_no", "delivery_date", "text", q.alias("_q"))
-    lines = with_prefix_sum(lines, "file_name", "line_no", "_q", "_before")
-    inside = (F.col("_before") % 2) == 1
-    lines = lines.where(inside | (F.col("text") != ""))
-    opens = F.when(~inside, F.col("line_no"))
-    lines = with_last_marker(lines.withColumn("_open", opens), "file_name", "line_no", "_open", "_record")
+    lines = lines.select("file_name", "line_no", "delivery_date", "text", q.alias("_q"),
+                         (F.col("text") == "").alias("_empty"))
+    lines = with_record_start(lines, "file_name", "line_no", "_q", "_empty", "_record", chunk)
+    lines = lines.where(F.col("_record").isNotNull())
     parts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
     return (lines.groupBy("file_name", "_record")
             .agg(F.first("delivery_date").alias("delivery_date"), parts.alias("_parts"))
@@ -181,9 +180,9 @@ def parse_movie_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
             rejected)
 
 
-def parse_movie_lines(landing_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_movie_lines(landing_lines: DataFrame, chunk: int = 4096) -> tuple[DataFrame, DataFrame]:
     """Movie lines -> typed catalogue rows with file_name and first line_no, and rejects."""
-    return parse_movie_records(movie_records(landing_lines))
+    return parse_movie_records(movie_records(landing_lines, chunk))
 
 
 PARSERS = {

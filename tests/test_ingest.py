@@ -131,6 +131,15 @@ def test_movie_lines_match_python_csv(spark, data_dir):
         assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 3, 7])
+def test_movie_records_across_chunk_borders(spark, data_dir, chunk):
+    from marquee.sources.delivery import parse_movie_lines
+    for folder in _folders(data_dir):
+        valid, _ = parse_movie_lines(catalog(spark, folder).landing_lines, chunk=chunk)
+        got = Counter(spark_rows(valid.drop("delivery_date")))
+        assert got == Counter(python_movie_records(folder))
+
+
 def test_rating_lines_match_python(spark, data_dir):
     for folder in _folders(data_dir):
         got = Counter(spark_rows(ingest.run_ingest_rating_lines(spark, folder)))
