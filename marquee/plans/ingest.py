@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -284,11 +284,11 @@ def incremental_delivery_ingest(landing_lines: DataFrame, state_dir: str,
         rejected = rejected.withColumn("file_key", F.lit(key))
         counts = {}
         for df, sub in ((valid, "tables"), (rejected, "quarantine")):
-            obs = Observation(sub)
-            (df.observe(obs, F.count(F.lit(1)).alias("n"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            df.persist()
+            counts[sub] = df.count()
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("file_key").parquet(f"{state_dir}/{sub}/{row['feed']}"))
-            counts[sub] = int(obs.get["n"])
+            df.unpersist()
         _mark_done(spark, state_dir, key, {
             "file_name": row["file_name"], "feed": row["feed"], "n_lines": row["n_lines"],
             "n_loaded": counts["tables"], "n_rejected": counts["quarantine"]})

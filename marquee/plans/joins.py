@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,13 +83,12 @@ COMPARISON_SCHEMA = T.StructType([
 
 def run_to_completion(df: DataFrame) -> tuple[int, float, list[str]]:
     """Execute ``df`` fully (every row produced, nothing collected) and return its row
-    count, the wall time in seconds and the join operators of the executed plan."""
-    obs = Observation("rows")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
+    count, the wall time of that execution in seconds and the join operators of the
+    executed plan.  The count is taken by a separate, untimed query."""
     t0 = time.perf_counter()
-    observed.write.format("noop").mode("overwrite").save()
+    df.write.format("noop").mode("overwrite").save()
     seconds = time.perf_counter() - t0
-    return int(obs.get["n"]), seconds, physical_join_operators(observed)
+    return df.count(), seconds, physical_join_operators(df)
 
 
 def join_strategy_comparison(ratings: DataFrame, genre_sample: DataFrame,
