@@ -348,3 +348,75 @@ def run_high_rater_share_csv(spark: SparkSession, root: str, fmt: str = "csv") -
 EXPORT_MOVIES_CSV_SQL = """
 SELECT movie_id, title, summary, release_date, duration, cost, revenue, popularity FROM movies
 """
+
+
+# DuckDB statements of the delivery jobs whose records are single lines.
+_LINES_CTE = """
+lines AS (
+  SELECT file_name, line_no, CASE WHEN line_no = 1 THEN regexp_replace(line, '^' || chr(65279), '') ELSE line END AS text
+  FROM landing_lines WHERE file_name LIKE 'incoming/{feed}/%')
+"""
+
+RATING_LINES_CTE = _LINES_CTE.format(feed="ratings") + r""",
+parts AS (SELECT file_name, line_no, list_transform(string_split(text, ','), lambda x: trim(x, ' ')) AS f
+          FROM lines WHERE text <> ''),
+rating_lines AS (
+  SELECT CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id, CAST(f[3] AS DOUBLE) AS rating,
+         to_timestamp(CAST(f[4] AS BIGINT)) AS rated_at, file_name, line_no,
+         CAST(regexp_extract(file_name, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS delivery_date
+  FROM parts
+  WHERE len(f) = 4 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND TRY_CAST(f[3] AS DOUBLE) BETWEEN 0.5 AND 5.0
+    AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL)
+"""
+
+GENRE_LINES_CTE = _LINES_CTE.format(feed="movie_genres") + r""",
+parts AS (SELECT file_name, line_no, string_split(text, ',') AS f FROM lines WHERE text <> ''),
+genre_lines AS (
+  SELECT CAST(f[1] AS BIGINT) AS movie_id, f[2] AS genre, file_name, line_no FROM parts
+  WHERE len(f) = 2 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+    AND f[2] <> '')
+"""
+
+INGEST_RATING_LINES_SQL = f"""
+WITH {RATING_LINES_CTE}
+SELECT user_id, movie_id, rating, rated_at, file_name, line_no FROM rating_lines
+"""
+
+INGEST_GENRE_LINES_SQL = f"""
+WITH {GENRE_LINES_CTE}
+SELECT movie_id, genre, file_name, line_no FROM genre_lines
+"""
+
+HIGH_RATER_SHARE_CSV_SQL = f"""
+WITH {RATING_LINES_CTE},
+u AS (SELECT user_id, avg(rating) AS mean FROM rating_lines GROUP BY user_id)
+SELECT CASE WHEN count(*) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE mean > 3.0) AS DOUBLE) * 100 / count(*) END AS percentage
+FROM u
+"""
+
+APPEND_GENRE_DELIVERIES_SQL = f"""
+WITH {GENRE_LINES_CTE},
+t AS (SELECT DISTINCT movie_id, genre FROM movie_genres WHERE genre IS NOT NULL)
+SELECT movie_id, genre, bool_or(in_catalogue) AS in_catalogue FROM (
+  SELECT movie_id, genre, true AS in_catalogue FROM t
+  UNION ALL SELECT movie_id, genre, false FROM genre_lines) GROUP BY movie_id, genre
+"""
+
+UPSERT_RATINGS_FROM_DELIVERIES_SQL = f"""
+WITH {RATING_LINES_CTE},
+d AS (SELECT user_id, movie_id, arg_max(rating, (delivery_date, file_name, line_no)) AS rating,
+             arg_max(rated_at, (delivery_date, file_name, line_no)) AS rated_at
+      FROM rating_lines GROUP BY user_id, movie_id),
+t AS (SELECT user_id, movie_id,
+             arg_max(rating, (rated_at IS NOT NULL, rated_at, rating)) AS rating,
+             arg_max(rated_at, (rated_at IS NOT NULL, rated_at, rating)) AS rated_at
+      FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id)
+SELECT user_id, movie_id, rating, rated_at, 'delivery' AS source FROM d
+UNION ALL
+SELECT t.user_id, t.movie_id, t.rating, t.rated_at, 'table' FROM t
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.user_id = t.user_id AND d.movie_id = t.movie_id)
+"""

@@ -77,7 +77,8 @@ def summary_shingles(movies: DataFrame) -> DataFrame:
     per_row = (movies.where(F.col("summary").isNotNull()).select("movie_id", "summary").distinct()
                .select("movie_id", words.alias("w")).where(F.size("w") >= 3))
     shingles = F.transform(F.sequence(F.lit(0), F.size("w") - 3),
-                           lambda i: F.concat_ws(" ", F.col("w")[i], F.col("w")[i + 1], F.col("w")[i + 2]))
+                           lambda i: F.concat_ws(" ", F.get(F.col("w"), i), F.get(F.col("w"), i + 1),
+                                                 F.get(F.col("w"), i + 2)))
     exploded = per_row.select("movie_id", F.explode(shingles).alias("shingle")).distinct()
     return exploded.groupBy("movie_id").agg(F.array_sort(F.collect_list("shingle")).alias("shingles"))
 

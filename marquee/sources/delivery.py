@@ -71,7 +71,9 @@ def _int(c: Column) -> Column:
 
 
 def _finite(c: Column) -> Column:
-    return F.when(c.rlike(DECIMAL), c.try_cast("double"))
+    """A decimal number as double; NULL when malformed or too large to be finite."""
+    x = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL) & (F.abs(x) < F.lit(float("inf"))), x)
 
 
 def _reject(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
@@ -86,12 +88,12 @@ def parse_genre_lines(landing_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Genre lines -> (movie_id, genre, file_name, line_no); genre kept exactly."""
     lines = feed_lines(landing_lines, "movie_genres").where(F.col("text") != "")
     f = lines.withColumn("_f", F.split("text", ",", -1))
-    movie_id = _int(F.col("_f")[0])
+    movie_id = _int(F.get(F.col("_f"), 0))
     reason = (F.when(F.size("_f") != 2, F.lit("field_count"))
               .when(movie_id.isNull(), F.lit("bad_movie_id"))
-              .when(F.col("_f")[1] == "", F.lit("empty_genre")))
+              .when(F.get(F.col("_f"), 1) == "", F.lit("empty_genre")))
     valid, rejected = _reject(f, reason)
-    return (valid.select(_int(F.col("_f")[0]).alias("movie_id"), F.col("_f")[1].alias("genre"),
+    return (valid.select(_int(F.get(F.col("_f"), 0)).alias("movie_id"), F.get(F.col("_f"), 1).alias("genre"),
                          "file_name", "line_no", "delivery_date"),
             rejected)
 
@@ -106,8 +108,8 @@ def parse_rating_lines(landing_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     lines = feed_lines(landing_lines, "ratings").where(F.col("text") != "")
     f = lines.withColumn("_f", F.transform(F.split("text", ",", -1), lambda x: F.trim(x)))
-    user, movie = _int(F.col("_f")[0]), _int(F.col("_f")[1])
-    rating, epoch = _finite(F.col("_f")[2]), _int(F.col("_f")[3])
+    user, movie = _int(F.get(F.col("_f"), 0)), _int(F.get(F.col("_f"), 1))
+    rating, epoch = _finite(F.get(F.col("_f"), 2)), _int(F.get(F.col("_f"), 3))
     reason = (F.when(F.size("_f") != 4, F.lit("field_count"))
               .when(user.isNull(), F.lit("bad_user_id"))
               .when(movie.isNull(), F.lit("bad_movie_id"))
@@ -161,7 +163,7 @@ def parse_movie_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """CSV records -> typed catalogue rows (8 fields); empty fields become NULL."""
     well_formed = F.col("text").rlike(CSV_RECORD)
     r = records.withColumn("_f", F.when(well_formed, csv_fields(F.col("text"))))
-    f = [F.col("_f")[i] for i in range(8)]
+    f = [F.get(F.col("_f"), i) for i in range(8)]
     movie_id, cost, revenue = _int(f[0]), _int(f[5]), _int(f[6])
     popularity = _finite(f[7])
     day = F.try_to_timestamp(F.substring(f[3], 1, 10), F.lit("yyyy-MM-dd")).cast("date")

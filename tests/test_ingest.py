@@ -277,3 +277,12 @@ def test_export_round_trip(spark, data_dir, scratch_dir):
         movies = catalog(spark, folder).movies
         back = ingest.export_movies_csv(movies, os.path.join(scratch_dir, os.path.basename(folder)))
         assert Counter(spark_rows(back)) == Counter(spark_rows(movies))
+
+
+@pytest.mark.parametrize("name", ["ingest_rating_lines", "ingest_genre_lines", "high_rater_share_csv",
+                                  "append_genre_deliveries", "upsert_ratings_from_deliveries"])
+def test_delivery_jobs_match_sql(spark, data_dir, name):
+    run = getattr(ingest, f"run_{name}")
+    sql = getattr(ingest, f"{name.upper()}_SQL")
+    for folder in _folders(data_dir):
+        assert_same(run(spark, folder), sql, folder)
