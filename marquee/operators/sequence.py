@@ -23,7 +23,7 @@ HOT_SHARE = 0.001
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """Keys holding at least ``share`` of ``df``'s rows (never more than 1 / share keys)."""
     counts = df.groupBy(key).agg(F.count("*").alias("_n"))
-    total = df.agg(F.count("*").alias("_total"))
+    total = counts.agg(F.sum("_n").alias("_total"))
     return (counts.crossJoin(F.broadcast(total))
             .where(F.col("_n") >= F.lit(share) * F.col("_total")).select(key))
 

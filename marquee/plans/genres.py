@@ -214,19 +214,19 @@ def genre_top_rater_bag(ratings: DataFrame, movies: DataFrame, movie_genres: Dat
     counts = rows.groupBy("genre", "user_id").agg(F.count("*").alias("n_ratings"))
     winners = top_by_count(counts, ["genre"], "user_id", "n_ratings")
     mine = rows.join(winners, ["genre", "user_id"])
-    span = mine.groupBy("genre").agg(F.max("rating").alias("max_rating"),
-                                     F.min("rating").alias("min_rating"))
-    profile = movie_profile(movies).select("movie_id", "title", "popularity")
-    known = mine.join(span, "genre").join(profile, "movie_id")
+    profile = movie_profile(movies).select("movie_id", "title", "popularity", F.lit(True).alias("_known"))
     pop = F.coalesce(F.col("popularity"), F.lit(float("-inf")))
-    order = F.struct(F.col("popularity").isNull(), -pop, F.col("movie_id"))
-    fav = (known.where(F.col("rating") == F.col("max_rating"))
-           .groupBy("genre").agg(F.min_by("title", order).alias("favorite_title")))
-    least = (known.where(F.col("rating") == F.col("min_rating"))
-             .groupBy("genre").agg(F.min_by("title", order).alias("least_favorite_title")))
-    return (winners.join(span, "genre").join(fav, "genre").join(least, "genre")
-            .select("genre", "user_id", "n_ratings", "favorite_title", "max_rating",
-                    "least_favorite_title", "min_rating"))
+    tie = [F.col("popularity").isNull(), -pop, F.col("movie_id")]
+    # min_by skips rows whose ordering is NULL, so only catalogue movies are candidates.
+    best = F.min_by(F.struct("title", "rating"), F.when(F.col("_known"), F.struct(-F.col("rating"), *tie)))
+    worst = F.min_by(F.struct("title", "rating"), F.when(F.col("_known"), F.struct(F.col("rating"), *tie)))
+    ext = (mine.join(profile, "movie_id", "left")
+           .groupBy("genre", "user_id", "n_ratings")
+           .agg(F.max("rating").alias("max_rating"), F.min("rating").alias("min_rating"),
+                best.alias("_b"), worst.alias("_w")))
+    return (ext.where((F.col("_b.rating") == F.col("max_rating")) & (F.col("_w.rating") == F.col("min_rating")))
+            .select("genre", "user_id", "n_ratings", F.col("_b.title").alias("favorite_title"), "max_rating",
+                    F.col("_w.title").alias("least_favorite_title"), "min_rating"))
 
 
 GENRE_TOP_RATER_BAG_SQL = f"""

@@ -96,8 +96,8 @@ def run_stream_hourly_rating_counts(spark: SparkSession, root: str, workdir: str
 
 
 STREAM_HOURLY_RATING_COUNTS_SQL = """
-SELECT time_bucket(INTERVAL 1 HOUR, rated_at) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, rated_at) + INTERVAL 1 HOUR AS window_end,
+SELECT time_bucket(INTERVAL 1 HOUR, rated_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       (time_bucket(INTERVAL 1 HOUR, rated_at AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
        count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
 FROM ratings WHERE rated_at IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2
 """
@@ -124,7 +124,8 @@ def run_stream_genre_daily_sliding(spark: SparkSession, root: str, workdir: str
 
 STREAM_GENRE_DAILY_SLIDING_SQL = """
 WITH g AS (SELECT DISTINCT movie_id, genre FROM movie_genres WHERE genre IS NOT NULL),
-r AS (SELECT g.genre, x.rating, x.rated_at, time_bucket(INTERVAL 1 HOUR, x.rated_at) AS h
+r AS (SELECT g.genre, x.rating, x.rated_at,
+             time_bucket(INTERVAL 1 HOUR, x.rated_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS h
       FROM ratings x JOIN g ON x.movie_id = g.movie_id
       WHERE x.rated_at IS NOT NULL AND x.rating IS NOT NULL),
 w AS (SELECT genre, rating, h - to_hours(k) AS window_start FROM r, range(0, 24) t(k))
