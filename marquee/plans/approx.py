@@ -7,12 +7,14 @@ many users a movie or a day has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import utc_date
 from marquee.operators.relational import distinct_genres
-from marquee.sources.tables import catalog
+from marquee.sources.tables import catalog, load_table_with_position
 
 # Relative standard deviation of the distinct-count sketches; 1% keeps every
 # estimate far inside a 10% error band.
@@ -66,25 +68,29 @@ def heavy_hitter_movies(ratings: DataFrame, min_share: float = 0.01) -> DataFram
     at or above the threshold is reported and none below it.
     """
     counts = ratings.groupBy("movie_id").agg(F.count("*").alias("n_est"))
-    total = ratings.agg(F.count("*").alias("_total"))
+    total = counts.agg(F.sum("n_est").alias("_total"))
     return (counts.crossJoin(F.broadcast(total))
             .where(F.col("n_est") >= F.lit(min_share) * F.col("_total"))
             .select("movie_id", "n_est", (F.col("n_est") * F.lit(100.0) / F.col("_total")).alias("share_est")))
 
 
 def stratified_rating_sample(ratings: DataFrame, movie_genres: DataFrame, fraction: float = 0.01,
-                             seed: int = 7) -> DataFrame:
+                             seed: int = 7, position: Sequence[str] | None = None) -> DataFrame:
     """Each (genre, rating row) kept independently with probability ``fraction``.
 
-    Every row gets an identity from its position in the scan (stable for the
-    same files and the same split settings), and the keep decision is a hash of
-    the seed, that identity and the genre: reproducible, independent across
-    genres and across repeated identical rows, and free of any shuffle-order
-    dependence.
+    The keep decision is a hash of the seed, the row's identity and the genre:
+    reproducible, independent across genres and across repeated identical rows,
+    and free of any dependence on shuffle order.  ``position`` names columns
+    that locate each row in storage (file and row index, see
+    ``load_table_with_position``); without them the identity is the row's
+    position in the scan, stable only for the same files and split settings.
     """
-    rows = ratings.withColumn("_row", F.monotonically_increasing_id())
+    if position:
+        rows, ident = ratings, [F.col(c) for c in position]
+    else:
+        rows, ident = ratings.withColumn("_scan_row", F.monotonically_increasing_id()), [F.col("_scan_row")]
     joined = rows.join(distinct_genres(movie_genres), "movie_id")
-    u = (F.pmod(F.xxhash64(F.lit(seed), F.col("_row"), F.col("genre")), F.lit(1 << 53))
+    u = (F.pmod(F.xxhash64(F.lit(seed), *ident, F.col("genre")), F.lit(1 << 53))
          / F.lit(float(1 << 53)))
     return (joined.where(u < F.lit(fraction))
             .select("genre", "user_id", "movie_id", "rating", "rated_at"))
@@ -109,5 +115,5 @@ def run_approx_heavy_hitter_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stratified_rating_sample(spark: SparkSession, root: str) -> DataFrame:
-    c = catalog(spark, root)
-    return stratified_rating_sample(c.ratings, c.movie_genres)
+    ratings = load_table_with_position(spark, root, "ratings")
+    return stratified_rating_sample(ratings, catalog(spark, root).movie_genres, position=["_file", "_row"])

@@ -26,6 +26,18 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def load_table_with_position(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table with two extra columns naming each row's place in storage:
+    ``_file`` (the file name) and ``_row`` (the row's index inside that file).
+    Unlike an id assigned during the scan, these do not depend on how the files
+    are split into tasks."""
+    schema = schemas.TABLES[name]
+    df = spark.read.parquet(table_path(root, name))
+    file_name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+                     file_name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
 @dataclass
 class Catalog:
     """Lazy handles on the tables under one root folder."""

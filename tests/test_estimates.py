@@ -94,6 +94,13 @@ def test_stratified_sample_bounds_and_repeatability(spark, data_dir):
         SELECT g.genre, r.user_id, r.movie_id, r.rating, r.rated_at FROM ratings r JOIN g ON r.movie_id = g.movie_id""",
                                      folder))
     assert not Counter(a) - population
+    # The same rows whatever the scan split: a session cutting files differently agrees.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        c = Counter(spark_rows(approx.run_stratified_rating_sample(spark, folder)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert c == Counter(a)
 
 
 def _shingles(text_: str) -> set[str]:
