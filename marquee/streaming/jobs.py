@@ -233,4 +233,4 @@ def run_stream_ingest_rating_lines(spark: SparkSession, root: str, workdir: str
      .trigger(availableNow=True).start().awaitTermination())
     valid_schema = parse_rating_lines(spark.createDataFrame([], LANDING_LINES))[0] \
         .select(*OUTPUT_COLUMNS["ratings"]).schema
-    return spark.read.schema(valid_schema).parquet(f"{base}/ratings")
+    return spark.read.schema(valid_schema).parquet(f"{base}/ratings").select(*OUTPUT_COLUMNS["ratings"])
