@@ -9,24 +9,26 @@ import shutil
 import duckdb
 import pytest
 
+from marquee.plans import ingest
 from marquee.streaming import jobs
 from tests.oracle import assert_same
 
 
-def _split_ratings(src: str, dst: str, parts: int) -> list[str]:
+def _split_table(src: str, dst: str, table: str, parts: int) -> list[str]:
     con = duckdb.connect()
-    n = con.execute(f"SELECT count(*) FROM read_parquet('{src}/ratings.parquet')").fetchone()[0]
+    n = con.execute(f"SELECT count(*) FROM read_parquet('{src}/{table}.parquet')").fetchone()[0]
     step = n // parts + 1
     files = []
     for i in range(parts):
-        path = os.path.join(dst, f"ratings-{i}.parquet")
-        con.execute(f"COPY (SELECT * FROM read_parquet('{src}/ratings.parquet') LIMIT {step} OFFSET {i * step}) "
+        path = os.path.join(dst, f"{table}-{i}.parquet")
+        con.execute(f"COPY (SELECT * FROM read_parquet('{src}/{table}.parquet') LIMIT {step} OFFSET {i * step}) "
                     f"TO '{path}' (FORMAT PARQUET)")
         files.append(path)
     return files
 
 
 CASES = {
+    "stream_ingest_rating_lines": (jobs.run_stream_ingest_rating_lines, ingest.INGEST_RATING_LINES_SQL),
     "stream_hourly_rating_counts": (jobs.run_stream_hourly_rating_counts, jobs.STREAM_HOURLY_RATING_COUNTS_SQL),
     "stream_user_running_counts": (jobs.run_stream_user_running_counts, jobs.STREAM_USER_RUNNING_COUNTS_SQL),
     "stream_latest_rating_state": (jobs.run_stream_latest_rating_state, jobs.STREAM_LATEST_RATING_STATE_SQL),
@@ -42,7 +44,8 @@ def test_restart_gives_the_batch_answer(spark, data_dir, scratch_dir, name):
     live = os.path.join(scratch_dir, "live")
     os.makedirs(staging)
     os.makedirs(live)
-    files = _split_ratings(src, staging, 3)
+    table = "landing_lines" if name == "stream_ingest_rating_lines" else "ratings"
+    files = _split_table(src, staging, table, 3)
     shutil.copy(os.path.join(src, "movie_genres.parquet"), live)
     run, sql = CASES[name]
     work = os.path.join(scratch_dir, "work")
@@ -54,7 +57,7 @@ def test_restart_gives_the_batch_answer(spark, data_dir, scratch_dir, name):
     con_dir = os.path.join(scratch_dir, "oracle")
     os.makedirs(con_dir)
     duckdb.connect().execute(
-        f"COPY (SELECT * FROM read_parquet('{staging}/ratings-*.parquet')) TO '{con_dir}/ratings.parquet' "
+        f"COPY (SELECT * FROM read_parquet('{staging}/{table}-*.parquet')) TO '{con_dir}/{table}.parquet' "
         "(FORMAT PARQUET)")
     shutil.copy(os.path.join(src, "movie_genres.parquet"), con_dir)
     assert_same(result, sql, con_dir)
