@@ -52,16 +52,3 @@ def join_back_to_aggregate(df: DataFrame, keys: Sequence[str], measure: str) ->
     """Rows of ``df`` whose ``measure`` equals their group's maximum (all ties kept)."""
     best = df.groupBy(*keys).agg(F.max(measure).alias(measure))
     return df.join(best, [*keys, measure])
-
-
-def join_two_roles(summary: DataFrame, detail: DataFrame, keys: Sequence[str],
-                   roles: dict[str, str]) -> DataFrame:
-    """Join the same detail rows once per role: ``roles`` maps a summary column to the
-    detail column it must equal; each role's detail columns get the role as prefix."""
-    out = summary
-    for summary_col, detail_col in roles.items():
-        d = detail.select(*[F.col(c).alias(c if c in keys or c == detail_col else f"{summary_col}_{c}")
-                            for c in detail.columns])
-        d = d.withColumnRenamed(detail_col, summary_col)
-        out = out.join(d, [*keys, summary_col])
-    return out

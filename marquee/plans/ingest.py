@@ -87,12 +87,6 @@ def upsert_movies(movies: DataFrame, delivered: DataFrame) -> DataFrame:
     return last.unionByName(kept)
 
 
-UPSERT_MOVIES_ORDER_SQL = """
-popularity DESC NULLS LAST, revenue DESC NULLS LAST, title ASC NULLS LAST,
-summary ASC NULLS FIRST, release_date ASC NULLS FIRST, duration ASC NULLS FIRST, cost ASC NULLS FIRST
-"""
-
-
 def upsert_ratings(ratings: DataFrame, delivered: DataFrame) -> DataFrame:
     """One current rating per (user, movie): any delivered record beats the table; among
     deliveries the last one wins, among table rows the latest rated_at, then the larger rating."""

@@ -30,9 +30,6 @@ from marquee.sources.csv_files import (
 )
 from marquee.sources.tables import catalog, table_path
 
-MOVIE_NAMES = [f.name for f in MOVIES.fields]
-
-
 def _movies_as_csv(spark: SparkSession, root: str, job: str) -> str:
     path = f"{run_dir(spark, job)}/movies_csv"
     write_csv(catalog(spark, root).movies, path)

@@ -19,7 +19,6 @@ from tests.oracle import assert_same, spark_rows
 
 INT = re.compile(r"^[+-]?[0-9]+$")
 NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _files(folder: str, feed: str) -> dict[str, list[tuple[int, str]]]:
