@@ -87,35 +87,49 @@ def near_duplicate_summaries(movies: DataFrame, bands: int = 20, rows_per_band:
                              min_similarity: float = 0.5, seed: int = 17) -> DataFrame:
     """Pairs of movies whose summaries are near copies, by MinHash locality-sensitive hashing.
 
-    Each movie's shingle set gets ``bands * rows_per_band`` min-hashes; movies
+    Movies with exactly the same shingle set are first collapsed into one
+    content (a group of copies is paired directly, at similarity 1), so the
+    hashing and candidate steps see each distinct text once however many copies
+    it has.  Each content gets ``bands * rows_per_band`` min-hashes; contents
     agreeing on every min-hash of some band become candidates, and the exact
-    Jaccard similarity of each candidate pair is then computed from the
-    shingle sets.  With 20 bands of 5, a pair at similarity 0.8 is missed with
-    probability below 0.1%; pairs below ``min_similarity`` are dropped after
-    the exact check.  No step compares all pairs.
+    Jaccard similarity of each candidate is computed from the shingle sets.
+    With 20 bands of 5, a pair at similarity 0.8 is missed with probability
+    below 0.1%; pairs below ``min_similarity`` are dropped after the exact
+    check.  No step compares all pairs.
     """
-    sh = summary_shingles(movies)
+    sh = summary_shingles(movies).withColumn(
+        "content", F.sha2(F.array_join("shingles", "\u0000"), 256))
+    members = sh.select("movie_id", "content")
+    contents = sh.groupBy("content").agg(F.first("shingles").alias("shingles"))
     hashes = F.transform(F.col("shingles"), lambda s: F.xxhash64(s))
     n = bands * rows_per_band
     sig = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
                       lambda i: F.array_min(F.transform(F.col("_h"), lambda h: F.xxhash64(h, i, F.lit(seed)))))
-    signed = sh.select("movie_id", hashes.alias("_h")).select("movie_id", sig.alias("_sig"))
+    signed = contents.select("content", hashes.alias("_h")).select("content", sig.alias("_sig"))
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                             lambda b: F.struct(b.alias("band"),
                                                F.xxhash64(F.slice(F.col("_sig"), b * rows_per_band + 1,
                                                                   rows_per_band)).alias("bucket")))
-    buckets = signed.select("movie_id", F.explode(band_keys).alias("k")).select("movie_id", "k.band", "k.bucket")
-    a = buckets.select(F.col("movie_id").alias("movie_a"), "band", "bucket")
-    b = buckets.select(F.col("movie_id").alias("movie_b"), "band", "bucket")
-    cand = (a.join(b, ["band", "bucket"]).where(F.col("movie_a") < F.col("movie_b"))
-            .select("movie_a", "movie_b").distinct())
-    sa = sh.select(F.col("movie_id").alias("movie_a"), F.col("shingles").alias("_sa"))
-    sb = sh.select(F.col("movie_id").alias("movie_b"), F.col("shingles").alias("_sb"))
+    buckets = signed.select("content", F.explode(band_keys).alias("k")).select("content", "k.band", "k.bucket")
+    a = buckets.select(F.col("content").alias("ca"), "band", "bucket")
+    b = buckets.select(F.col("content").alias("cb"), "band", "bucket")
+    cand = (a.join(b, ["band", "bucket"]).where(F.col("ca") < F.col("cb"))
+            .select("ca", "cb").distinct())
+    sa = contents.select(F.col("content").alias("ca"), F.col("shingles").alias("_sa"))
+    sb = contents.select(F.col("content").alias("cb"), F.col("shingles").alias("_sb"))
     inter = F.size(F.array_intersect("_sa", "_sb"))
     union = F.size("_sa") + F.size("_sb") - inter
-    scored = cand.join(sa, "movie_a").join(sb, "movie_b").select(
-        "movie_a", "movie_b", (inter / union).alias("similarity"))
-    return scored.where(F.col("similarity") >= min_similarity)
+    similar = (cand.join(sa, "ca").join(sb, "cb")
+               .select("ca", "cb", (inter / union).alias("similarity"))
+               .where(F.col("similarity") >= min_similarity))
+    ma = members.select(F.col("movie_id").alias("ma"), F.col("content").alias("ca"))
+    mb = members.select(F.col("movie_id").alias("mb"), F.col("content").alias("cb"))
+    across = similar.join(ma, "ca").join(mb, "cb").select("ma", "mb", "similarity")
+    copies = (ma.join(mb, ma["ca"] == mb["cb"]).where(F.col("ma") < F.col("mb"))
+              .select("ma", "mb", F.lit(1.0).alias("similarity")))
+    pairs = across.unionByName(copies)
+    return pairs.select(F.least("ma", "mb").alias("movie_a"), F.greatest("ma", "mb").alias("movie_b"),
+                        "similarity")
 
 
 def run_summary_word_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -225,3 +225,22 @@ def test_factor_export_covers_every_user_and_movie(spark, data_dir):
                                      "AND rated_at IS NOT NULL", folder)}
     assert {r[1] for r in rows if r[0] == "user"} == users
     assert all(len(r[2]) == 16 for r in rows)
+
+
+def test_near_duplicates_with_a_group_of_copies(spark):
+    # Made-up summaries: five exact copies (two differing only in case and
+    # spacing), one near copy, one unrelated text and one too short to count.
+    base = "the quick brown fox jumps over the lazy dog near the river bank today"
+    rows = [(i, base) for i in range(1, 4)] + [(4, base.upper()), (5, "  " + base.replace(" ", "  "))]
+    rows += [(6, base.replace("today", "tonight")), (7, "a completely different story about ships and sea"),
+             (8, "two words")]
+    movies = spark.createDataFrame([(m, f"t{m}", s, None, None, None, None, None) for m, s in rows],
+                                   "movie_id bigint, title string, summary string, release_date date, "
+                                   "duration string, cost bigint, revenue bigint, popularity double")
+    got = {(r["movie_a"], r["movie_b"]): r["similarity"] for r in text.near_duplicate_summaries(movies).collect()}
+    copies = {(a, b): 1.0 for a, b in itertools.combinations(range(1, 6), 2)}
+    shared = _shingles(base) & _shingles(rows[5][1])
+    near = len(shared) / len(_shingles(base) | _shingles(rows[5][1]))
+    want = {**copies, **{(a, 6): near for a in range(1, 6)}}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(v) for k, v in want.items())
