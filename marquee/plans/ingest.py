@@ -8,6 +8,7 @@ checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -220,13 +221,22 @@ INCREMENTAL_SCHEMA = T.StructType([
 
 
 def _file_key(file_name: str) -> str:
-    return uuid.uuid5(uuid.NAMESPACE_URL, file_name).hex
+    """Partition and marker name of a delivery file (the same as :func:`_file_key_col`)."""
+    return hashlib.sha256(file_name.encode("utf-8")).hexdigest()[:32]
 
 
-def _done_files(spark: SparkSession, state_dir: str) -> set[str]:
+def _file_key_col(file_name) -> F.Column:
+    return F.substring(F.sha2(file_name, 256), 1, 32)
+
+
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/done")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _done_files(spark: SparkSession, state_dir: str) -> set[str]:
+    path, fs = _fs_path(spark, f"{state_dir}/done")
     if not fs.exists(path):
         return set()
     return {s.getPath().getName() for s in fs.listStatus(path)}
@@ -235,11 +245,8 @@ def _done_files(spark: SparkSession, state_dir: str) -> set[str]:
 def _mark_done(spark: SparkSession, state_dir: str, key: str, report: dict) -> None:
     """Record a finished file: one small JSON marker per file, written atomically by
     creating it under a temporary name and renaming it into place."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/done/{key}")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/pending-{key}-{uuid.uuid4().hex}")
-    fs = final.getFileSystem(conf)
+    final, fs = _fs_path(spark, f"{state_dir}/done/{key}")
+    tmp, _ = _fs_path(spark, f"{state_dir}/pending-{key}-{uuid.uuid4().hex}")
     stream = fs.create(tmp, True)
     stream.write(bytearray(json.dumps(report).encode("utf-8")))
     stream.close()
@@ -247,46 +254,65 @@ def _mark_done(spark: SparkSession, state_dir: str, key: str, report: dict) -> N
     fs.rename(tmp, final)
 
 
+def _staged(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """One file's rows of a staged table (partition pruning reads only its folder)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("file_key", T.StringType())])
+    folder, fs = _fs_path(spark, path)
+    if not fs.exists(folder):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path).where(F.col("file_key") == key)
+
+
 def incremental_delivery_ingest(landing_lines: DataFrame, state_dir: str,
                                 max_files: int | None = None) -> DataFrame:
     """Load delivery files one at a time, in order of the date in their path and then the
     file name, appending valid rows to ``state_dir/tables/<feed>`` and rejected records to
     ``state_dir/quarantine/<feed>``.
 
-    Each file's rows go to their own partition, written with dynamic partition
-    overwrite, and a per-file done marker is created only after that write.  A
-    run stopped at any point and started again redoes at most the file it was
-    in, replacing that file's partial output, so every file is loaded exactly
-    once.  ``max_files`` bounds the files handled by this call.  Returns the
-    per-file report of all files done so far.
+    All pending files are parsed in one distributed pass into a staging table
+    of this run, partitioned by file.  Files are then committed in order: the
+    file's staged partition is copied into its own partition of the typed
+    table (dynamic partition overwrite) and only then is a per-file done marker
+    created.  A run stopped at any point and started again re-stages what is
+    still pending and redoes at most the file it was committing, replacing that
+    file's partial output, so every file is loaded exactly once; no step scans
+    the landing table once per file.  ``max_files`` bounds the files committed
+    by this call.  Returns the per-file report of all files done so far.
     """
     spark = landing_lines.sparkSession
     info = with_delivery_info(landing_lines)
     files = (info.groupBy("file_name", "feed", "delivery_date").agg(F.count("*").alias("n_lines"))
              .orderBy("delivery_date", "file_name"))
     done = _done_files(spark, state_dir)
-    handled = 0
-    for row in files.toLocalIterator():
-        key = _file_key(row["file_name"])
-        if key in done or row["feed"] not in FEEDS:
-            continue
-        if max_files is not None and handled >= max_files:
-            break
-        one = landing_lines.where(F.col("file_name") == row["file_name"])
-        valid, rejected = parse_feed(one, row["feed"])
-        valid = valid.select(*OUTPUT_COLUMNS[row["feed"]]).withColumn("file_key", F.lit(key))
-        rejected = rejected.withColumn("file_key", F.lit(key))
-        counts = {}
-        for df, sub in ((valid, "tables"), (rejected, "quarantine")):
-            df.persist()
-            counts[sub] = df.count()
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_key").parquet(f"{state_dir}/{sub}/{row['feed']}"))
-            df.unpersist()
-        _mark_done(spark, state_dir, key, {
-            "file_name": row["file_name"], "feed": row["feed"], "n_lines": row["n_lines"],
-            "n_loaded": counts["tables"], "n_rejected": counts["quarantine"]})
-        handled += 1
+    pending = [r for r in files.toLocalIterator()
+               if r["feed"] in FEEDS and _file_key(r["file_name"]) not in done]
+    if max_files is not None:
+        pending = pending[:max_files]
+    if pending:
+        stage = f"{state_dir}/staging/{uuid.uuid4().hex}"
+        names = spark.createDataFrame([(r["file_name"],) for r in pending], "file_name string")
+        todo = landing_lines.join(names, "file_name", "left_semi")
+        schemas = {}
+        for feed in {r["feed"] for r in pending}:
+            valid, rejected = parse_feed(todo, feed)
+            valid = valid.select(*OUTPUT_COLUMNS[feed])
+            schemas[feed] = (valid.schema, rejected.schema)
+            for df, sub in ((valid, "tables"), (rejected, "quarantine")):
+                (df.withColumn("file_key", _file_key_col(F.col("file_name")))
+                 .write.mode("overwrite").partitionBy("file_key").parquet(f"{stage}/{sub}/{feed}"))
+        for row in pending:
+            key, feed = _file_key(row["file_name"]), row["feed"]
+            counts = {}
+            for i, sub in enumerate(("tables", "quarantine")):
+                part = _staged(spark, f"{stage}/{sub}/{feed}", schemas[feed][i], key)
+                counts[sub] = part.count()
+                (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("file_key").parquet(f"{state_dir}/{sub}/{feed}"))
+            _mark_done(spark, state_dir, key, {
+                "file_name": row["file_name"], "feed": feed, "n_lines": row["n_lines"],
+                "n_loaded": counts["tables"], "n_rejected": counts["quarantine"]})
+        folder, fs = _fs_path(spark, stage)
+        fs.delete(folder, True)
     return spark.read.schema(INCREMENTAL_SCHEMA).json(f"{state_dir}/done")
 
 
