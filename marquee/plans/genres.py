@@ -57,7 +57,7 @@ FROM m JOIN g ON m.movie_id = g.movie_id GROUP BY g.genre
 
 
 def genre_rating_bag(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
-    """The SQL form: movie means summed over every genre row, divided by distinct rated movies.
+    """The bag form: movie means summed over every genre row, divided by distinct rated movies.
 
     A repeated pair adds its mean twice to the numerator only.
     """
@@ -115,7 +115,7 @@ GROUP BY 1
 
 def summary_length_by_period_bag(movies: DataFrame, movie_genres: DataFrame, genre: str = "Drama",
                                  start: int = 2000, end: int = 2019, width: int = 5) -> DataFrame:
-    """The SQL form: repeated pairs multiply, a NULL summary adds no words but stays in the
+    """The bag form: repeated pairs multiply, a NULL summary adds no words but stays in the
     denominator, and years after ``end`` form a NULL period."""
     tagged = movie_genres.where(F.col("genre") == F.lit(genre)).select("movie_id")
     items = filter_year_range(movies.where(F.col("release_date").isNotNull()), "release_date", start)
@@ -206,7 +206,7 @@ FROM w JOIN b best ON best.genre = w.genre AND best.rb = 1
 
 
 def genre_top_rater_bag(ratings: DataFrame, movies: DataFrame, movie_genres: DataFrame) -> DataFrame:
-    """The SQL form: counts and extremes from ratings joined to every genre row (repeats
+    """The bag form: counts and extremes from ratings joined to every genre row (repeats
     multiply, unknown movies count); titles are looked up afterwards among catalogue movies
     at the extreme ratings, and a genre whose extreme has no catalogue movie is dropped."""
     g = movie_genres.where(F.col("genre").isNotNull()).select("movie_id", "genre")
