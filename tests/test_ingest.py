@@ -15,7 +15,7 @@ import pytest
 
 from marquee.plans import ingest
 from marquee.sources.tables import catalog
-from tests.oracle import assert_same, spark_rows
+from tests.oracle import assert_same, duck_rows, spark_rows
 
 INT = re.compile(r"^[+-]?[0-9]+$")
 NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -211,6 +211,15 @@ def test_upsert_movies(spark, data_dir):
     by_id = {r[0]: r for r in out}
     for mid, r in last.items():
         assert by_id[mid][-1] == "delivery" and by_id[mid][1] == r[1] and by_id[mid][7] == r[7]
+    best = {r[0]: r for r in duck_rows("""
+        SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY
+            popularity DESC NULLS LAST, revenue DESC NULLS LAST, title ASC NULLS LAST, summary NULLS FIRST,
+            release_date NULLS FIRST, duration NULLS FIRST, cost NULLS FIRST) AS rn FROM movies) WHERE rn = 1""",
+        folder)}
+    kept = [r for r in out if r[-1] == "catalogue"]
+    assert kept and {r[0] for r in kept} == set(best) - set(last)
+    for r in kept:
+        assert r[:-1] == best[r[0]][:-1]
 
 
 def test_upsert_ratings_and_append_genres(spark, data_dir):
