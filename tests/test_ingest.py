@@ -294,3 +294,24 @@ def test_delivery_jobs_match_sql(spark, data_dir, name):
     sql = getattr(ingest, f"{name.upper()}_SQL")
     for folder in _folders(data_dir):
         assert_same(run(spark, folder), sql, folder)
+
+
+def test_rating_line_formats(spark):
+    # Made-up delivery lines covering the accepted spellings and the malformed ones.
+    f = "incoming/ratings/2026-12-01/batch-1.csv"
+    lines = [
+        "﻿1,10,4.0,1700000000", "", "2,10, 4.0 ,1700000001", "3,10,4,1700000002", "4,10,4.00,1700000003",
+        "5,10,n/a,1700000004", "6,10,NaN,1700000005", "7,10,five,1700000006", "8,10,4,5,1700000007",
+        "9,10,4.0,2026-12-01", "u10,10,4.0,1700000009", "11,10,0.25,1700000010", "12,10,5.0,1700000011",
+        "13,10,1e400,1700000012", "14,10,3.5",
+    ]
+    df = spark.createDataFrame([(i, f, i + 1, t) for i, t in enumerate(lines)],
+                               "line_id bigint, file_name string, line_no int, line string")
+    from marquee.sources.delivery import parse_rating_lines
+    valid, rejected = parse_rating_lines(df)
+    got = {r["user_id"]: (r["rating"], r["line_no"]) for r in valid.collect()}
+    assert got == {1: (4.0, 1), 2: (4.0, 3), 3: (4.0, 4), 4: (4.0, 5), 12: (5.0, 13)}
+    reasons = {r["line_no"]: r["reason"] for r in rejected.collect()}
+    assert reasons == {6: "bad_rating", 7: "bad_rating", 8: "bad_rating", 9: "field_count",
+                       10: "bad_epoch_seconds", 11: "bad_user_id", 12: "rating_out_of_range",
+                       14: "bad_rating", 15: "field_count"}
