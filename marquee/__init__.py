@@ -6,7 +6,7 @@ session setting is changed.  Sub-packages:
 
 * ``sources``   -- table loading, CSV/Parquet scans, delivery-line parsing, sinks
 * ``functions`` -- column expressions (years, profit, word counts, UTC calendar)
-* ``operators`` -- reusable relational building blocks (argmax, joins, prefix sums)
+* ``operators`` -- reusable relational building blocks (arg-max picks, salted top-k, hot-key-aware ordered scans, chunked record assembly, join strategies)
 * ``plans``     -- the analytic jobs, each as ``job(frames...)`` plus ``run_job(spark, root)``
 * ``streaming`` -- Structured Streaming versions of the rating jobs
 """
