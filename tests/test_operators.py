@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,26 @@ def test_salted_top_k_equals_plain_ranking(spark, seed):
         for r, d in enumerate(ranked, 1):
             want[(g, r)] = d[1]
     assert {(row["g"], row["rank"]): row["item"] for row in got.collect()} == want
+
+
+def test_word_counts_match_python_splitting(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from marquee.functions import space_word_count, whitespace_word_count, word_tokens
+
+    texts = st.lists(st.text(alphabet=" \t\nab,é映.1", max_size=12), min_size=1, max_size=25)
+
+    @settings(max_examples=5, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
+        rows = df.select("i", space_word_count("t", True).alias("s"), whitespace_word_count("t").alias("w"),
+                         word_tokens("t").alias("k")).collect()
+        for r in rows:
+            t = batch[r["i"]]
+            assert r["s"] == len(t.split(" "))
+            assert r["w"] == len(t.split())
+            assert r["k"] == [w.lower() for w in re.findall(r"[^\W_]+", t)]
+
+    check()
