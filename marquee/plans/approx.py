@@ -61,17 +61,27 @@ def rating_quantiles_per_genre(ratings: DataFrame, movie_genres: DataFrame,
 
 
 def heavy_hitter_movies(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Movies drawing at least ``min_share`` of all rating rows, with their counts.
-
-    The per-movie count is a map-side combined aggregation (memory bounded by
-    the movies a task sees, spilling when needed) and is exact, so every movie
-    at or above the threshold is reported and none below it.
+    """Movies drawing at least ``min_share`` of all rating rows, found in bounded memory.
+
+    A one-pass frequent-items sketch (``DataFrame.stat.freqItems``, memory of
+    order 1 / support per task) proposes candidates at half the threshold, so
+    no movie at or above it can be missed; there are at most 2 / min_share of
+    them, a proven bound for broadcasting.  A second pass counts only those
+    candidates, together with the total, with one hash-aggregation group per
+    candidate; candidates below the threshold are dropped, so the reported
+    counts are exact.
     """
-    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("n_est"))
+    support = min_share / 2
+    sketch = ratings.select("movie_id").stat.freqItems(["movie_id"], support)
+    cands = sketch.select(F.explode("movie_id_freqItems").alias("movie_id")).distinct()
+    tagged = ratings.select("movie_id").join(
+        F.broadcast(cands.withColumn("_cand", F.col("movie_id"))), "movie_id", "left")
+    counts = tagged.groupBy("_cand").agg(F.count("*").alias("n_est"))
     total = counts.agg(F.sum("n_est").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
+    return (counts.where(F.col("_cand").isNotNull()).crossJoin(F.broadcast(total))
             .where(F.col("n_est") >= F.lit(min_share) * F.col("_total"))
-            .select("movie_id", "n_est", (F.col("n_est") * F.lit(100.0) / F.col("_total")).alias("share_est")))
+            .select(F.col("_cand").alias("movie_id"), "n_est",
+                    (F.col("n_est") * F.lit(100.0) / F.col("_total")).alias("share_est")))
 
 
 def stratified_rating_sample(ratings: DataFrame, movie_genres: DataFrame, fraction: float = 0.01,
