@@ -66,16 +66,18 @@ def test_quantiles_are_values_at_allowed_ranks(spark, data_dir):
 
 
 def test_heavy_hitters(spark, data_dir):
-    folder = _sf(data_dir)
-    counts = dict(duck_rows("SELECT movie_id, count(*) FROM ratings GROUP BY 1", folder))
-    total = sum(counts.values())
-    got = {r[0]: r[1] for r in spark_rows(approx.run_approx_heavy_hitter_movies(spark, folder))}
-    for m, c in counts.items():
-        if c >= 0.01 * total:
-            assert m in got and abs(got[m] - c) <= 0.005 * total
-        if c < 0.005 * total:
-            assert m not in got
-    assert max(counts, key=counts.get) in got
+    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    folders = [_sf(data_dir), _sf(data_dir, "sf0.1")] + ([odd] if os.path.isdir(odd) else [])
+    for folder in folders:
+        counts = dict(duck_rows("SELECT movie_id, count(*) FROM ratings GROUP BY 1", folder))
+        total = sum(counts.values())
+        got = {r[0]: r[1] for r in spark_rows(approx.run_approx_heavy_hitter_movies(spark, folder))}
+        for m, c in counts.items():
+            if c >= 0.01 * total:
+                assert m in got and abs(got[m] - c) <= 0.005 * total
+            if c < 0.005 * total:
+                assert m not in got
+        assert max(counts, key=counts.get) in got
 
 
 def test_stratified_sample_bounds_and_repeatability(spark, data_dir):
