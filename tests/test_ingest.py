@@ -315,3 +315,27 @@ def test_rating_line_formats(spark):
     assert reasons == {6: "bad_rating", 7: "bad_rating", 8: "bad_rating", 9: "field_count",
                        10: "bad_epoch_seconds", 11: "bad_user_id", 12: "rating_out_of_range",
                        14: "bad_rating", 15: "field_count"}
+
+
+def test_incremental_ingest_replaces_output_left_by_a_crash(spark, data_dir, scratch_dir):
+    from marquee.plans.ingest import _file_key
+    lines = catalog(spark, os.path.join(data_dir, "sf0.01")).landing_lines
+    clean = os.path.join(scratch_dir, "clean")
+    crashed = os.path.join(scratch_dir, "crashed")
+    ingest.incremental_delivery_ingest(lines, clean)
+    ingest.incremental_delivery_ingest(lines, crashed, max_files=1)
+    # Simulate a run that wrote part of the next rating file and stopped before
+    # recording it as done: a stray partition with a made-up row.
+    done = {r["file_name"] for r in spark.read.json(os.path.join(crashed, "done")).collect()}
+    nxt = sorted(r[0] for r in duck_rows(
+        "SELECT DISTINCT file_name FROM landing_lines WHERE file_name LIKE 'incoming/ratings/%'",
+        os.path.join(data_dir, "sf0.01")) if r[0] not in done)[0]
+    stray = spark.createDataFrame([(1, 2, 3.0, None, nxt, 1)],
+                                  "user_id bigint, movie_id bigint, rating double, rated_at timestamp, "
+                                  "file_name string, line_no int")
+    stray.write.mode("append").parquet(os.path.join(crashed, "tables", "ratings", f"file_key={_file_key(nxt)}"))
+    ingest.incremental_delivery_ingest(lines, crashed)
+    for feed in ("movies", "movie_genres", "ratings"):
+        a = Counter(spark_rows(spark.read.parquet(os.path.join(clean, "tables", feed))))
+        b = Counter(spark_rows(spark.read.parquet(os.path.join(crashed, "tables", feed))))
+        assert a == b, feed
