@@ -1,4 +1,4 @@
-"""Near duplicates: documents whose sets of five-word shingles overlap by 85% or more.
+"""Near duplicates: documents whose sets of five-word shingles overlap by 80% or more.
 
 1. Each document gets a MinHash signature.  Whole minima are used once, hashed together in
    bands; of each minimum only the two lowest bits are kept and packed.
@@ -27,9 +27,9 @@ from marquee.llm.shingles import mixed, shingle_sets
 from marquee.llm.tables import documents, quoted, stored
 from marquee.operators.graph import connected_components
 
-#: 32 bands of 6 minima miss a pair at similarity 0.85 once in four million.
-BANDS, ROWS = 32, 6
-HASHES = BANDS * ROWS
+#: 38 bands of 5 minima miss a pair at similarity 0.8 once in three million.  The minima left
+#: over fill the last packed word and serve the estimate only.
+BANDS, ROWS, HASHES = 38, 5, 192
 #: Most shingles, and most nodes, of candidates that meet in one task.
 PART_SHINGLES, PART_NODES = 4_000_000, 20_000
 
@@ -47,7 +47,7 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     minima = np.full(HASHES, 0xFFFFFFFF, np.uint32)
     for a in range(0, len(short), 4096):
         np.minimum(minima, (short[a: a + 4096] * _TIMES + _PLUS).min(axis=1), out=minima)
-    keys = mixed((minima.reshape(BANDS, ROWS).astype(np.uint64) * _BAND).sum(axis=1) + _BAND_NO)
+    keys = mixed((minima[: BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64) * _BAND).sum(axis=1) + _BAND_NO)
     low = (minima & np.uint32(3)).astype(np.uint64).reshape(-1, 32)
     return keys, np.bitwise_or.reduce(low << np.arange(0, 64, 2, dtype=np.uint64), axis=1)
 
@@ -118,7 +118,7 @@ def spanning_links(sets: list[np.ndarray], bits: np.ndarray, percent: int) -> It
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = 85, part_shingles: int = PART_SHINGLES,
+                    percent: int = 80, part_shingles: int = PART_SHINGLES,
                     part_nodes: int = PART_NODES) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``n_shingles`` (different five-word shingles),
     ``component_id`` (the smallest id connected with it through links, its own included)
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         percent: int = 85) -> DataFrame:
+                         percent: int = 80) -> DataFrame:
     """``docs``, with all its columns, without documents that have a near duplicate with a
     smaller id.  Rows that repeat an id are one document."""
     kept = near_duplicates(docs, id_col, text_col, percent).filter("kept").select(

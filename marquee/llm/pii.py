@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import documents
@@ -123,7 +123,12 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                  "end: bigint, value: string, score: double>>")
 
 
-def joined_spans(found: str, kinds: tuple[str, ...] = KINDS):
+def count_of(found: str, kind: str) -> Column:
+    """How many spans are of ``kind``."""
+    return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
+
+
+def joined_spans(found: str, kinds: tuple[str, ...] = KINDS) -> Column:
     """``kind:start:end`` of the spans of ``kinds``, joined by commas."""
     chosen = F.filter(found, lambda s: s["kind"].isin(*kinds))
     return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -37,7 +37,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _blocks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
+def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which the hash of any part ``a:b`` of ``data`` follows as
+    ``(sums[b] - sums[a]) * scale[a]``, before mixing."""
+    up, down = _powers(1 << (max(BLOCK * 2, len(data)) - 1).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
+def blocks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of encoded texts of about BLOCK bytes, each with the index of its first."""
     first, size, run = 0, 0, []
     for i, text in enumerate(texts):
@@ -54,17 +63,14 @@ def _blocks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
 def word_hashes(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For blocks of texts: index of the first text, the hashes of all words in order, and
     where each text's words begin in them (one more entry than texts)."""
-    for first, run in _blocks(texts):
+    for first, run in blocks(texts):
         data = np.frombuffer(b" ".join(run) + b" ", np.uint8)
         ends = np.cumsum([len(x) + 1 for x in run])
-        size = max(BLOCK * 2, len(data))
-        up, down = _powers(1 << (size - 1).bit_length())
         inside = ~_SPACE[data]
         edge = np.flatnonzero(np.diff(inside, prepend=False))
         begin, end = edge[::2], edge[1::2]
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[_LOWER[data]] * up[: len(data)], out=total[1:])
-        words = mixed((total[end] - total[begin]) * down[begin])
+        sums, scale = running_hash(_LOWER[data])
+        words = mixed((sums[end] - sums[begin]) * scale[begin])
         yield first, words, np.concatenate([[0], np.searchsorted(begin, ends)])
 
 

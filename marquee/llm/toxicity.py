@@ -15,16 +15,17 @@ to executors.  Scoring reads every document whole, once, and shuffles nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import documents, stored
+from marquee.llm.tables import documents, filled, stored
 
 #: Labelled rows the index is fitted on, drawn by a hash of their id.
 MAX_EXAMPLES = 30_000
@@ -188,6 +189,25 @@ def _index(terms: dict[str, int], idf: np.ndarray, rows: list, share: float, wit
     return index
 
 
+def scorer(index: ToxicityIndex) -> Callable[[str], tuple[float, list[tuple]]]:
+    """``index.score`` for texts; remembers words and vectors met before."""
+    known: dict[str, tuple[int, ...]] = {}
+    scored: dict[tuple, tuple] = {}
+
+    def score(text: str) -> tuple[float, list[tuple]]:
+        if len(known) > 1_000_000:
+            known.clear()
+        if len(scored) > 100_000:
+            scored.clear()
+        counts = _counted(index.terms, text.split(), known)
+        key = tuple(sorted(counts.items()))
+        if key not in scored:
+            scored[key] = index.score(counts)
+        return scored[key]
+
+    return score
+
+
 def toxicity(docs: DataFrame, index: ToxicityIndex, id_col: str = "doc_id", text_col: str = "text",
              threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``score`` (0 to 1), ``predicted`` (1 from
@@ -199,19 +219,9 @@ def toxicity(docs: DataFrame, index: ToxicityIndex, id_col: str = "doc_id", text
     kind = texts.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known, scored = sent.value, {}, {}
+        score = scorer(sent.value)
         for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                if len(known) > 1_000_000:
-                    known.clear()
-                counts = _counted(own.terms, text.as_py().split(), known)
-                key = tuple(sorted(counts.items()))
-                if key not in scored:
-                    if len(scored) > 100_000:
-                        scored.clear()
-                    scored[key] = own.score(counts)
-                found.append(scored[key])
+            found = [score(text) for text in batch.column("text").to_pylist()]
             evidence = [[{"id": i, "similarity": c, "toxic": t} for i, c, t in near] for _, near in found]
             span = pa.struct([("id", batch.schema.field("id").type), ("similarity", pa.float64()), ("toxic", pa.int32())])
             yield pa.RecordBatch.from_arrays(
@@ -221,3 +231,17 @@ def toxicity(docs: DataFrame, index: ToxicityIndex, id_col: str = "doc_id", text
 
     return texts.mapInArrow(run, f"`{id_col}` {kind}, score double, predicted int, "
                                  f"evidence array<struct<id: {kind}, similarity: double, toxic: int>>")
+
+
+def drop_toxic(docs: DataFrame, index: ToxicityIndex, text_col: str = "text",
+               threshold: float = THRESHOLD) -> DataFrame:
+    """``docs``, with all its columns, without documents that score ``threshold`` or more."""
+    sent = docs.sparkSession.sparkContext.broadcast(index)
+
+    @F.pandas_udf("boolean")
+    def toxic(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        score = scorer(sent.value)
+        for column in columns:
+            yield pd.Series([score(text)[0] >= threshold for text in column], dtype=bool)
+
+    return docs.filter(~toxic(filled(F.col(text_col))))
