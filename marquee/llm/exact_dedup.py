@@ -42,7 +42,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     candidates = _possible(texts.select(content_hash(F.col("text")).alias("hash"), "text"), copies)
     collided = stored(
-        candidates.join(copies.select("hash"), "hash", "left_semi")
+        candidates.join(copies.select("hash"), "hash")  # a semi-join would move below the bitmap
         .groupBy("hash").agg(F.min("text").alias("low"), F.max("text").alias("high"))
         .filter("low <> high").select("hash"), "exact-dedup-collisions")
     if collided.isEmpty():
