@@ -34,11 +34,11 @@ from marquee.llm.tables import documents, stored
 WINDOW, PART = 100, 40
 _PLACES = WINDOW - PART + 1
 #: Text per group of parts, in bytes, which bounds the memory of a task.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 #: At most this many parts are shared widely enough to have their windows spread.
 MAX_WIDE = 10_000
 #: Windows sorted at once.
-SORT_WINDOWS = 1 << 20
+SORT_WINDOWS = 1 << 19
 
 _STRETCH = np.dtype([("part", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("windows", "<i8"), ("ahead", "<i8")])
 
@@ -205,6 +205,21 @@ def _repeated_parts(table: pa.Table, wide: int) -> pa.Table:
         "wide": np.concatenate([total[met] >= wide, np.zeros(sum(map(len, settled.column("doc").to_pylist())) // 8, bool)])})
 
 
+def _remaining(stretch: np.ndarray, at: np.ndarray, own: np.ndarray, step: np.ndarray,
+               spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some windows of stretches as stretches of their own: one for each run of neighbours,
+    or one for each window where ``spread``."""
+    order = np.lexsort((step, own))
+    own, step = own[order], step[order]
+    apart = (np.diff(own) != 0) | (np.diff(step) != 1) | spread[own[1:]]
+    new = np.flatnonzero(np.concatenate([[True], apart])[: len(own)])
+    left = stretch[own[new]]
+    left["start"] += step[new]
+    left["ahead"] -= step[new]
+    left["windows"] = np.diff(np.append(new, len(own)))
+    return left, at[own[new]] + step[new]
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], slots: int, wide: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The stretches filed under repeated parts, packed by slot, without the windows that
     repeat one of the same block; those come as spans."""
@@ -216,23 +231,23 @@ def _stretches(batches: Iterator[pa.RecordBatch], slots: int, wide: np.ndarray)
             mine = np.isin(mixed(stretch["part"] + stretch["doc"].astype(np.uint64)), known)
             stretch, at = stretch[mine], at[mine]
             stretch["doc"] = docs[stretch["doc"]]
-            own, step, later = _settled(data, stretch, at)
-            spans = _covered(stretch["doc"][own[later]], stretch["start"][own[later]] + step[later])
-            if len(spans["doc"]):
-                yield _rows(spans)
-            own, step = own[~later], step[~later]
-            order = np.lexsort((step, own))
-            own, step = own[order], step[order]
-            spread = np.isin(stretch["part"][own], wide)
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(own) != 0) | (np.diff(step) != 1) | spread[1:]])[: len(own)])
-            left, where = stretch[own[new]], at[own[new]] + step[new]
-            left["start"] += step[new]
-            left["ahead"] -= step[new]
-            left["windows"] = np.diff(np.append(new, len(own)))
-            if spread.any():  # filed under the whole window instead
-                sums, scale = running_hash(data)
-                alone, place = spread[new], where[spread[new]]
-                left["part"][alone] = mixed((sums[place + WINDOW] - sums[place]) * scale[place])
+            _, group, n = np.unique(stretch["part"], return_inverse=True, return_counts=True)
+            spread = np.isin(stretch["part"], wide)
+            here = (n[group] > 1) | spread
+            left, where = stretch[~here], at[~here]
+            if here.any():
+                stretch, at, spread = stretch[here], at[here], spread[here]
+                own, step, later = _settled(data, stretch, at)
+                spans = _covered(stretch["doc"][own[later]], stretch["start"][own[later]] + step[later])
+                if len(spans["doc"]):
+                    yield _rows(spans)
+                some, place = _remaining(stretch, at, own[~later], step[~later], spread)
+                if spread.any():  # filed under the whole window instead
+                    sums, scale = running_hash(data)
+                    alone = np.isin(some["part"], wide)
+                    whole = sums[place[alone] + WINDOW] - sums[place[alone]]
+                    some["part"][alone] = mixed(whole * scale[place[alone]])
+                left, where = np.concatenate([left, some]), np.concatenate([where, place])
             slot = left["part"] % np.uint64(slots)
             order = np.argsort(slot, kind="stable")
             groups = [g for g in np.split(order, np.flatnonzero(np.diff(slot[order])) + 1) if len(g)]
@@ -280,14 +295,16 @@ def _without(batches: Iterator[pa.RecordBatch], id_col: str) -> Iterator[pa.Reco
             [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def drop_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       wide_from: int = 1000) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
     removed) and ``kept``, the UTF-8 bytes that remain.
 
     Strings are judged on the input.  An occurrence is earlier if its document has a smaller
     id, or if it starts earlier in the same document; a NULL id comes first, and different
     texts with the same id follow a fixed order.  Rows that repeat an id and a text are one
-    document.  Texts of fewer than 100 bytes keep all of them."""
+    document.  Texts of fewer than 100 bytes keep all of them.  Parts that at least
+    ``wide_from`` windows are filed under have their windows spread."""
     spark, texts = docs.sparkSession, documents(docs, id_col, text_col)
     # Documents are numbered in the order of their ids; unique integer ids serve as they are.
     ids = texts.groupBy("id").agg(F.count("*").alias("n"))
@@ -302,7 +319,7 @@ def drop_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                            ).select("id", "text", "doc")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = int(size // GROUP_BYTES) + 1
-    wide_from = max(1000, size // (_PLACES // 2) // MAX_WIDE)
+    wide_from = max(wide_from, size // (_PLACES // 2) // MAX_WIDE)
 
     parts = texts.select("doc", "text").mapInArrow(lambda b: _parts(b, slots), _PARTS)
     met = stored(parts.groupBy("slot").applyInArrow(lambda t: _repeated_parts(t, wide_from), _MET), "repeated-text-parts")
