@@ -75,8 +75,8 @@ def _filed(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _later(data: np.ndarray, at: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Which windows, starting at ``at`` in ``data`` and given in document order, repeat an
-    earlier one with the same ``key``."""
+    """Which windows, starting at ``at`` in ``data``, repeat an earlier one with the same
+    ``key``.  Windows with the same key are given in document order."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     wide = np.lib.stride_tricks.sliding_window_view(padded, 8)
 
@@ -86,9 +86,14 @@ def _later(data: np.ndarray, at: np.ndarray, key: np.ndarray) -> np.ndarray:
         return wide[at[windows] + depth].view(">u8")[:, 0].astype(np.uint64)
 
     def parted(windows: np.ndarray, group: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sort each group by a character; the new groups of two or more, numbered in order."""
-        order = np.lexsort((by, group))
-        windows, group, by = windows[order], group[order], by[order]
+        """Sort each group by a character; the new groups of two or more, numbered in order.
+        Groups that agree, as most do, are left as they stand."""
+        change = by[1:] != by[:-1]
+        uneven = np.zeros(group[-1] + 1, bool)
+        uneven[group[1:][change & (group[1:] == group[:-1])]] = True
+        some = np.flatnonzero(uneven[group])
+        order = some[np.lexsort((by[some], group[some]))]
+        windows[some], by[some] = windows[order], by[order]
         new = np.concatenate([[True], (np.diff(group) != 0) | (by[1:] != by[:-1])])
         number = np.cumsum(new) - 1
         alike = np.bincount(number)[number] > 1
@@ -97,7 +102,10 @@ def _later(data: np.ndarray, at: np.ndarray, key: np.ndarray) -> np.ndarray:
     later = np.zeros(len(at), bool)
     if not len(at):
         return later
-    windows, group = parted(np.arange(len(at)), np.zeros(len(at), np.int64), key)
+    windows = np.argsort(key, kind="stable")
+    group = np.cumsum(np.concatenate([[0], key[windows][1:] != key[windows][:-1]]))
+    alike = np.bincount(group)[group] > 1
+    windows, group = windows[alike], group[alike]
     for depth in (0, 8):  # multikey quicksort, to a depth of two characters
         if len(windows):
             windows, group = parted(windows, group, character(windows, depth))
@@ -135,8 +143,6 @@ def _settled(data: np.ndarray, stretch: np.ndarray, at: np.ndarray) -> tuple[np.
         b = len(order) if rest or not (cuts > a).any() else after[-1] if len(after) else cuts[cuts > a][0]
         own = np.repeat(order[a:b], size[a:b])
         step = np.arange(len(own)) - np.repeat(total[a:b] - total[a], size[a:b])
-        sequence = np.lexsort((stretch["start"][own] + step, stretch["doc"][own]))
-        own, step = own[sequence], step[sequence]
         key = stretch["part"][own] + mixed((stretch["ahead"][own] - step).astype(np.uint64) + np.uint64(1))
         owner.append(own)
         number.append(step)
@@ -240,7 +246,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], slots: int, wide: np.ndarray)
                 own, step, later = _settled(data, stretch, at)
                 spans = _covered(stretch["doc"][own[later]], stretch["start"][own[later]] + step[later])
                 if len(spans["doc"]):
-                    yield _rows(spans)
+                    yield _rows(spans, slots)
                 some, place = _remaining(stretch, at, own[~later], step[~later], spread)
                 if spread.any():  # filed under the whole window instead
                     sums, scale = running_hash(data)
@@ -260,19 +266,24 @@ def _stretches(batches: Iterator[pa.RecordBatch], slots: int, wide: np.ndarray)
                     ["slot", "stretch", "bytes", "doc", "first", "last"])
 
 
-def _rows(spans: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _rows(spans: dict[str, np.ndarray], slots: int) -> pa.RecordBatch:
+    """Spans as rows beside the stretches, dealt evenly to the slots."""
     n = len(spans["doc"])
     return pa.RecordBatch.from_arrays(
-        [pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), *map(pa.array, spans.values())],
+        [pa.array((mixed(spans["doc"].astype(np.uint64)) % np.uint64(slots)).astype(np.int64)),
+         pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), *map(pa.array, spans.values())],
         ["slot", "stretch", "bytes", "doc", "first", "last"])
 
 
 def _repeated_windows(table: pa.Table) -> pa.Table:
-    """Spans that windows of a slot cover which repeat an earlier one."""
+    """Spans that windows of a slot cover which repeat an earlier one, and spans found before."""
+    known = pc.is_valid(table.column("doc"))
+    found, table = table.filter(known).select(["doc", "first", "last"]), table.filter(pc.invert(known))
     stretch, data = _joined(table, "stretch", _STRETCH), _joined(table, "bytes", np.uint8)
     size = stretch["windows"] + WINDOW - 1
     own, step, later = _settled(data, stretch, np.cumsum(size) - size)
-    return pa.table(_covered(stretch["doc"][own[later]], stretch["start"][own[later]] + step[later]))
+    spans = _covered(stretch["doc"][own[later]], stretch["start"][own[later]] + step[later])
+    return pa.concat_tables([found, pa.table(spans)])
 
 
 def _without(batches: Iterator[pa.RecordBatch], id_col: str) -> Iterator[pa.RecordBatch]:
@@ -325,11 +336,9 @@ def drop_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     met = stored(parts.groupBy("slot").applyInArrow(lambda t: _repeated_parts(t, wide_from), _MET), "repeated-text-parts")
     wide = np.array([r[0] for r in met.filter("wide").select("part").distinct().collect()], np.int64).view(np.uint64)
     by_doc = met.groupBy("doc").agg(F.collect_set("part").alias("parts"))
-    stretches = stored(texts.select("doc", "text").join(by_doc, "doc").select("doc", "text", "parts")
-                       .mapInArrow(lambda b: _stretches(b, slots, wide), _STRETCHES), "repeated-text-stretches")
-    spans = stretches.filter("slot IS NULL").select("doc", "first", "last").unionAll(
-        stretches.filter("slot IS NOT NULL").select("slot", "stretch", "bytes").groupBy("slot")
-        .applyInArrow(_repeated_windows, _SPANS))
+    stretches = (texts.select("doc", "text").join(by_doc, "doc").select("doc", "text", "parts")
+                 .mapInArrow(lambda b: _stretches(b, slots, wide), _STRETCHES))
+    spans = stretches.groupBy("slot").applyInArrow(_repeated_windows, _SPANS)
     spans = stored(spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "repeated-text-spans")
     kind = texts.schema["id"].dataType.simpleString()
     return texts.join(spans, "doc", "left").select("id", "text", "spans").mapInArrow(
