@@ -28,7 +28,7 @@ from marquee.llm.tables import documents
 #: The published split pattern of the vocabularies this reads.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Characters of text whose pieces are encoded together, and pieces remembered per task.
-BLOCK_CHARS, MEMORY = 4_000_000, 400_000
+BLOCK_CHARS, MEMORY = 2_000_000, 250_000
 
 
 class Vocabulary:
