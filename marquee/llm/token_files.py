@@ -12,6 +12,7 @@ order), ids, n_tokens (per document), control and data.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ from marquee.session import run_dir
 #: Tokens in one row of the shards table, unless a single document has more.
 SHARD_TOKENS = 1 << 18
 #: Control bytes decoded at once, and pieces of text remembered per task.
-DECODE_BLOCK, MEMORY = 1 << 16, 1_000_000
+DECODE_BLOCK, MEMORY = 1 << 16, 300_000
 
 _CODES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
 #: Bytes that the four numbers of each control byte take together.
@@ -68,6 +69,7 @@ def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         encode = Tokenizer.from_str(sent.value).encode_batch_fast
@@ -75,15 +77,15 @@ def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         end, place = np.array([end_id], "<u4").tobytes(), 0
         for batch in batches:
             ids = []
-            for text in batch.column("text"):
+            for start in range(0, batch.num_rows, 128):
                 # White space parts tokens, so each piece between spaces has its own ids.
-                pieces = text.as_py().replace("\n", " ").split(" ")
-                if new := [*{piece for piece in pieces if piece not in known}]:
-                    if len(known) > MEMORY:
-                        known, new = {}, [*set(pieces)]
-                    for piece, found in zip(new, encode(new, add_special_tokens=False)):
-                        known[piece] = np.array(found.ids, "<u4").tobytes()
-                ids.append(b"".join(map(known.__getitem__, pieces)) + end)
+                cut = [text.replace("\n", " ").split(" ") for text in batch.column("text").slice(start, 128).to_pylist()]
+                if len(known) > MEMORY:
+                    known.clear()
+                new = [*{piece for pieces in cut for piece in pieces if piece not in known}]
+                for piece, found in zip(new, encode(new, add_special_tokens=False)):
+                    known[piece] = np.array(found.ids, "<u4").tobytes()
+                ids.extend(b"".join(map(known.__getitem__, pieces)) + end for pieces in cut)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("part"), pa.array(range(place, place + len(ids)), pa.int64()),
                  batch.column("id"), pa.array(ids, pa.binary())], ["part", "place", "id", "tokens"])
