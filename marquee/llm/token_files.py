@@ -14,20 +14,22 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import documents, stored
+from marquee.llm.tables import documents, in_slices, stored
 from marquee.session import run_dir
 
 #: Tokens in one row of the shards table, unless a single document has more.
 SHARD_TOKENS = 1 << 18
 #: Control bytes decoded at once, and pieces of text remembered per task.
-DECODE_BLOCK, MEMORY = 1 << 16, 300_000
+DECODE_BLOCK, MEMORY = 1 << 16, 1_000_000
 
 _CODES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
 #: Bytes that the four numbers of each control byte take together.
@@ -64,18 +66,23 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return np.concatenate(parts)[:count]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(content: str) -> tuple[Callable, dict[str, bytes]]:
+    """The tokenizer, and the ids of pieces met before: both serve later tasks of a worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(content).encode_batch_fast, {}
+
+
 def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Ids of each text, in the order of ``texts``, with their place in that order."""
     sent = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        from tokenizers import Tokenizer
-
-        encode = Tokenizer.from_str(sent.value).encode_batch_fast
-        known: dict[str, bytes] = {}
+        encode, known = _tokenizer(sent.value)
         end, place = np.array([end_id], "<u4").tobytes(), 0
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = []
             for start in range(0, batch.num_rows, 128):
                 # White space parts tokens, so each piece between spaces has its own ids.
@@ -84,7 +91,7 @@ def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                     known.clear()
                 new = [*{piece for pieces in cut for piece in pieces if piece not in known}]
                 for piece, found in zip(new, encode(new, add_special_tokens=False)):
-                    known[piece] = np.array(found.ids, "<u4").tobytes()
+                    known[piece] = array("I", found.ids).tobytes()
                 ids.extend(b"".join(map(known.__getitem__, pieces)) + end for pieces in cut)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("part"), pa.array(range(place, place + len(ids)), pa.int64()),
