@@ -43,7 +43,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    decoded = byte_bpe.encode(docs, vocabulary, decoded=True)
     return decoded.select("doc_id", "n_tokens", "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 

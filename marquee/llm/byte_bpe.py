@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from marquee.llm.tables import documents
+from marquee.llm.tables import documents, in_slices
 
 #: The published split pattern of the vocabularies this reads.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -119,10 +119,28 @@ def encode_texts(texts: Iterable[str], vocabulary: Vocabulary, known: dict[str,
             yield b"".join(map(known.__getitem__, pieces))
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, pattern: str) -> Iterator[pa.RecordBatch]:
+    known: dict[str, bytes] = {}
+    for batch in in_slices(batches):
+        ids = [*encode_texts(batch.column("text").to_pylist(), vocabulary, known, pattern)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+            ["id", "n_tokens", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    spelling = vocabulary.spelling.__getitem__
+    for batch in in_slices(batches):
+        decoded = [b"".join(map(spelling, np.frombuffer(ids.as_py(), "<u4").tolist())) for ids in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
+                                         [*batch.schema.names, "decoded"])
+
+
 def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
+           pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``n_tokens`` and ``ids``, the token ids as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers; with ``decoded`` also the bytes those ids decode
+    to, in the same pass.
 
     ``vocabulary`` is the content of a file with a base64 byte string and its rank on each
     line; every single byte needs a rank.  Special tokens in a text are ordinary text.  An
@@ -131,28 +149,17 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known = Vocabulary(sent.value), {}
-        for batch in batches:
-            ids = [*encode_texts(batch.column("text").to_pylist(), own, known, pattern)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array(ids, pa.binary())], [id_col, "n_tokens", "ids"])
+        own = Vocabulary(sent.value)
+        rows = _encoded(batches, own, pattern)
+        return _decoded(rows, own) if decoded else rows
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"`{id_col}` {kind}, n_tokens long, ids binary")
+    rows = texts.mapInArrow(run, f"id {kind}, n_tokens long, ids binary" + ", decoded binary" * decoded)
+    return rows.withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """``encoded`` with one more column, ``decoded``: the bytes its ``ids`` stand for."""
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = Vocabulary(sent.value).spelling.__getitem__
-        for batch in batches:
-            decoded = [b"".join(map(spelling, np.frombuffer(ids, "<u4").tolist()))
-                       for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
-
     schema = StructType([*encoded.schema.fields, StructField("decoded", BinaryType())])
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(lambda batches: _decoded(batches, Vocabulary(sent.value)), schema)

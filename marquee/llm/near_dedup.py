@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import mixed, shingle_sets
-from marquee.llm.tables import documents, quoted, stored
+from marquee.llm.tables import documents, in_slices, quoted, stored
 from marquee.operators.graph import connected_components
 
 #: 38 bands of 5 minima miss a pair at similarity 0.8 once in three million.  The minima left
@@ -66,7 +66,7 @@ _SIGNED = ("id {id}, row long, t1 long, t2 long, n_shingles long, s1 long, s2 lo
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = batch.column("text").to_pylist()
         n, s1, s2, keys, bits = [], [], [], [], []
         for shingles in shingle_sets(texts):

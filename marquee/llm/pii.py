@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import documents
+from marquee.llm.tables import documents, in_slices
 
 KINDS = ("email", "ip", "card", "phone", "iban")
 
@@ -108,7 +108,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     order = {kind: i for i, kind in enumerate(KINDS)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = []
             for value in batch.column("text"):
                 text = value.as_py()

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import documents
+from marquee.llm.tables import documents, in_slices
 
 #: Documents the scorer is fitted on, drawn by a hash of id and text.
 MAX_SAMPLE = 20_000
@@ -141,7 +141,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
-        for batch in batches:
+        for batch in in_slices(batches):
             votes, _ = described(batch.column("text").to_pylist(), words)
             seen, counts = np.unique(votes, axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays([*(pa.array(v, pa.int8()) for v in seen.T), pa.array(counts)], [*names, "n"])
@@ -155,7 +155,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
-        for batch in batches:
+        for batch in in_slices(batches):
             found, features = described(batch.column("text").to_pylist(), words)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([belief[tuple(v)] for v in found.tolist()]), pa.array([f.tobytes() for f in features])],

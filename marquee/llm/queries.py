@@ -67,7 +67,7 @@ def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids, and give digests of both."""
     vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(_read(spark, folder, "documents"), vocabulary), vocabulary)
+    decoded = byte_bpe.encode(_read(spark, folder, "documents"), vocabulary, decoded=True)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import stored
 
-__all__ = ["documents", "filled", "quoted", "stored"]
+__all__ = ["documents", "filled", "in_slices", "quoted", "stored"]
 
 
 def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -15,6 +18,13 @@ def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """``batches`` in smaller ones, so that a task holds Python copies of few texts at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def filled(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 

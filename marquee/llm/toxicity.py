@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import documents, filled, stored
+from marquee.llm.tables import documents, filled, in_slices, stored
 
 #: Labelled rows the index is fitted on, drawn by a hash of their id.
 MAX_EXAMPLES = 30_000
@@ -98,7 +98,7 @@ class ToxicityIndex:
 
 def _surroundings(batches: Iterator[pa.RecordBatch], chosen: frozenset[str] | None) -> Iterator[pa.RecordBatch]:
     """Each different pair of a term and the piece of text before it, as a hash."""
-    for batch in batches:
+    for batch in in_slices(batches):
         pairs = set()
         for text in batch.column("text").to_pylist():
             before = 0
@@ -155,7 +155,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[int, ...]] = {}
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [_counted(terms, text.split(), known) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("toxic"), pa.array([[*f] for f in found], pa.list_(pa.int64())),
@@ -220,7 +220,7 @@ def toxicity(docs: DataFrame, index: ToxicityIndex, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = scorer(sent.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [score(text) for text in batch.column("text").to_pylist()]
             evidence = [[{"id": i, "similarity": c, "toxic": t} for i, c, t in near] for _, near in found]
             span = pa.struct([("id", batch.schema.field("id").type), ("similarity", pa.float64()), ("toxic", pa.int32())])
