@@ -13,10 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import documents, filled, quoted, stored
-
-
-FILTER_BITS = 1 << 25
+from marquee.llm.tables import documents, filled, quoted, stored, with_possible
 
 
 def md5_bytes(text: Column) -> Column:
@@ -40,9 +37,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                F.monotonically_increasing_id().alias("row")), "exact-dedup-rows")
     copies = stored(_groups(rows, keep, "hash"), "exact-dedup-groups")
 
-    candidates = _possible(texts.select(content_hash(F.col("text")).alias("hash"), "text"), copies)
+    candidates = with_possible(texts.select(content_hash(F.col("text")).alias("hash"), "text"), copies, "hash")
     collided = stored(
-        candidates.join(copies.select("hash"), "hash")  # a semi-join would move below the bitmap
+        candidates.filter("possible")
+        .join(copies.select("hash"), "hash")  # a semi-join would move below the filter
         .groupBy("hash").agg(F.min("text").alias("low"), F.max("text").alias("high"))
         .filter("low <> high").select("hash"), "exact-dedup-collisions")
     if collided.isEmpty():
@@ -61,19 +59,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.lower(F.hex("sha")).alias("text_sha256"))
 
 
-def _possible(texts: DataFrame, copies: DataFrame) -> DataFrame:
-    """``texts`` without most of those whose hash is not in ``copies``, and with all others.
-
-    One bit per hash, in a bitmap of fixed size (4 MB) that every task gets, keeps the texts
-    that occur once from being shuffled.  With far more copies than bits it lets all through."""
-    place = F.pmod(F.xxhash64("hash"), F.lit(FILTER_BITS)) + 1
-    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    bitmaps = copies.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
-    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (texts.withColumn("bucket", bucket).join(F.broadcast(bitmaps), "bucket")
-            .filter(F.getbit(byte, bit % 8) == 1).select("hash", "text"))
-
-
 def _groups(rows: DataFrame, keep: str, *keys: str) -> DataFrame:
     """Groups of two rows or more, with the id and row number of the one that stays."""
     if keep == "largest":

@@ -12,11 +12,12 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from marquee.llm.tables import documents, stored
+from marquee.llm.tables import documents, stored, with_possible
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(text: pd.Series, starts: pd.Series, width: pd.Series) -> pd.Series:
     """Each text without the lines that a window starting at ``starts`` covers."""
     cleaned = []
@@ -52,12 +53,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     here = F.struct("id", "doc", "start")
     later = (windows.join(repeated, ["h1", "h2"]).filter(~here.eqNullSafe(F.col("first")))
              .groupBy("doc").agg(F.collect_set("start").alias("starts")))
-    joined = texts.join(stored(later, "line-dedup-covered"), "doc", "left")
-    clean = F.when(F.col("starts").isNull(), F.col("text")).otherwise(
-        _without_lines("text", F.coalesce("starts", F.array().cast("array<int>")), F.lit(width)))
-    covered = F.size(F.array_distinct(F.flatten(F.transform(
-        "starts", lambda s: F.sequence(s, s + width - 1)))))
-    return joined.select(
-        F.col("id").alias(id_col), (F.size(F.split("text", "\n"))).cast("long").alias("n_lines"),
-        F.when(F.col("starts").isNull(), 0).otherwise(covered).cast("long").alias("n_removed"),
-        clean.alias("clean_text"))
+    later = stored(later, "line-dedup-covered")
+    marked = with_possible(texts, later, "doc")
+    n_lines = F.size(F.split("text", "\n")).cast("long").alias("n_lines")
+    untouched = marked.filter("NOT possible").select(
+        F.col("id").alias(id_col), n_lines, F.lit(0).cast("long").alias("n_removed"), F.col("text").alias("clean_text"))
+    joined = marked.filter("possible").join(later, "doc", "left")
+    starts = F.coalesce("starts", F.array().cast("array<int>"))
+    covered = F.size(F.array_distinct(F.flatten(F.transform(starts, lambda s: F.sequence(s, s + width - 1)))))
+    return untouched.unionAll(joined.select(
+        F.col("id").alias(id_col), n_lines, covered.cast("long").alias("n_removed"),
+        _without_lines("text", starts, F.lit(width)).alias("clean_text")))

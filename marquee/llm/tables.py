@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from marquee.session import stored
 
-__all__ = ["documents", "filled", "in_slices", "quoted", "stored"]
+__all__ = ["documents", "filled", "in_slices", "quoted", "stored", "with_possible"]
+
+#: Bits of the bitmap that says which keys a table may hold (4 MB).
+FILTER_BITS = 1 << 25
 
 
 def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -32,3 +35,18 @@ def filled(text: Column) -> Column:
 def quoted(name: str) -> str:
     """A column name that may hold dots or backticks, for ``F.col``."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def with_possible(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with a column ``possible``: false only if ``table`` has no such ``key``.
+
+    One bit per key, in a bitmap of fixed size that every task gets, tells most rows that
+    need no join from the others before anything is shuffled.  With far more keys than bits
+    it is true for all rows."""
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = table.groupBy(bucket.alias("__bucket")).agg(F.bitmap_construct_agg(bit).alias("__bitmap"))
+    byte = F.conv(F.hex(F.substring("__bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("__bucket", bucket).join(F.broadcast(bitmaps), "__bucket", "left")
+            .withColumn("possible", F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False)))
+            .drop("__bucket", "__bitmap"))
