@@ -1,27 +1,22 @@
 """Structured Streaming versions of the rating jobs.
 
-Pattern shared by the stateful jobs: the stream runs an aggregation in
-``update`` output mode under an event-time watermark, and ``foreachBatch``
-writes each micro-batch's updated rows to ``<sink>/batch_id=<n>``, replacing
-that folder if the batch is replayed after a failure.  The sink is therefore
-an idempotent log of keyed updates; the current table is the newest row per
-key (largest ``batch_id``), which :func:`current_rows` computes.  Together with
-the checkpoint this gives exactly-once results across restarts: a batch is
-either recorded in the checkpoint and its folder complete, or it is re-run and
-its folder rewritten.
-
-Update mode is used rather than append mode because append mode only emits a
-window once the watermark passes its end, which leaves the newest windows of a
-finite stream unreported.
-
-A streaming source over a folder reads the Parquet files of one table.  Each
+Two patterns.  Counts and sums that rows of any age may change are taken per micro-batch:
+``foreachBatch`` aggregates the batch on its own and logs the partial result, and reading
+the log adds the partials up.  No streaming state is kept, so no row is ever too late.
+Totals per user and latest ratings keep state without a watermark and log each updated row;
+the current table is the newest row per key, which :func:`current_rows` computes.
+
+Either way a batch goes to ``<sink>/batch_id=<n>``, replacing that folder if the batch is
+replayed after a failure, so restarts from the checkpoint lose and repeat nothing.
+
+A streaming source reads the Parquet files of one table, stored as a file or a folder.  Each
 run takes fresh sink and checkpoint folders unless ``workdir`` names those of
 an earlier run, which is then resumed from its checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,22 +29,19 @@ from marquee.session import run_dir
 from marquee.sources.delivery import OUTPUT_COLUMNS, parse_rating_lines
 from marquee.sources.tables import catalog
 
-WATERMARK = "15 days"  # accepts rows up to 14 days late, with a day of margin
 
+def stream_table(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int = 1000) -> DataFrame:
+    """Read the Parquet table ``name`` under ``root`` as a stream of its files: those of
+    ``<name>.parquet``, a file or a folder, and of any later ``<name>-<part>.parquet``."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{root.rstrip('/')}/{name}{{,-*}}.parquet"))
 
-def stream_table(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Read the Parquet table ``name`` under ``root`` as a stream of its files: ``<name>.parquet``
-    and any later ``<name>-<part>.parquet`` files landing in the same folder."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(root))
 
-
-def run_to_end(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update") -> None:
-    """Run ``stream`` over everything available now, logging each batch under ``sink``."""
+def run_to_end(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update",
+               partial: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Run ``stream`` over everything available now, logging ``partial`` of each batch under ``sink``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        partial(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
     (stream.writeStream.outputMode(mode).foreachBatch(write_batch)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
      .awaitTermination())
@@ -76,10 +68,9 @@ def _timed(s: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- hourly counts
 
-def hourly_partials(ratings_stream: DataFrame) -> DataFrame:
-    """Per one-hour UTC window and user: rows and rating sum (the stateful part)."""
-    return (_timed(ratings_stream).withWatermark("rated_at", WATERMARK)
-            .groupBy(F.window("rated_at", "1 hour").alias("w"), "user_id")
+def hourly_partials(ratings: DataFrame) -> DataFrame:
+    """Per one-hour UTC window and user: rows and rating sum."""
+    return (ratings.groupBy(F.window("rated_at", "1 hour").alias("w"), "user_id")
             .agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "user_id", "n", "s"))
@@ -87,10 +78,12 @@ def hourly_partials(ratings_stream: DataFrame) -> DataFrame:
 
 def run_stream_hourly_rating_counts(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     sink, ckpt = _folders(spark, "stream_hourly_rating_counts", workdir)
-    part = hourly_partials(stream_table(spark, root, "ratings", RATINGS))
-    run_to_end(part, sink, ckpt)
-    cur = current_rows(spark, sink, ["window_start", "window_end", "user_id"], part.schema)
-    return cur.groupBy("window_start", "window_end").agg(
+    stream = _timed(stream_table(spark, root, "ratings", RATINGS))
+    run_to_end(stream, sink, ckpt, "append", hourly_partials)
+    schema = hourly_partials(spark.createDataFrame([], RATINGS)).schema
+    users = (spark.read.schema(schema).parquet(sink).groupBy("window_start", "window_end", "user_id")
+             .agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
+    return users.groupBy("window_start", "window_end").agg(
         F.sum("n").alias("n_ratings"), F.count("*").alias("n_users"),
         (F.sum("s") / F.sum("n")).alias("avg_rating"))
 
@@ -110,16 +103,17 @@ def run_stream_genre_daily_sliding(spark: SparkSession, root: str, workdir: str
     (static) genre table."""
     sink, ckpt = _folders(spark, "stream_genre_daily_sliding", workdir)
     genres = distinct_genres(catalog(spark, root).movie_genres)
-    s = _timed(stream_table(spark, root, "ratings", RATINGS)).join(genres, "movie_id")
-    part = (s.withWatermark("rated_at", WATERMARK)
-            .groupBy("genre", F.window("rated_at", "24 hours", "1 hour").alias("w"))
-            .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("s"))
-            .select("genre", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "n_ratings", "s"))
-    run_to_end(part, sink, ckpt)
-    cur = current_rows(spark, sink, ["genre", "window_start"], part.schema)
-    return cur.select("genre", "window_start", "window_end", "n_ratings",
-                      (F.col("s") / F.col("n_ratings")).alias("avg_rating"))
+
+    def partial(ratings: DataFrame) -> DataFrame:
+        return (ratings.join(genres, "movie_id")
+                .groupBy("genre", F.window("rated_at", "24 hours", "1 hour").alias("w"))
+                .agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+                .select("genre", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "s"))
+
+    run_to_end(_timed(stream_table(spark, root, "ratings", RATINGS)), sink, ckpt, "append", partial)
+    log = spark.read.schema(partial(spark.createDataFrame([], RATINGS)).schema).parquet(sink)
+    return log.groupBy("genre", "window_start", "window_end").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating"))
 
 
 STREAM_GENRE_DAILY_SLIDING_SQL = """
@@ -158,15 +152,12 @@ FROM ratings WHERE rating IS NOT NULL GROUP BY user_id
 # ---------------------------------------------------------------- dedupe stream
 
 def run_stream_dedupe_ratings(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
-    """Drop re-delivered duplicates; the dedupe state is bounded by the watermark on
-    rated_at, and distinct rows are appended to a Parquet sink."""
+    """Drop re-delivered duplicates, however late: each batch logs its distinct rows, and
+    rows that several batches hold are dropped when the log is read."""
     sink, ckpt = _folders(spark, "stream_dedupe_ratings", workdir)
-    s = (stream_table(spark, root, "ratings", RATINGS).where(F.col("rated_at").isNotNull())
-         .withWatermark("rated_at", WATERMARK)
-         .dropDuplicates(["user_id", "movie_id", "rating", "rated_at"]))
-    (s.writeStream.outputMode("append").format("parquet").option("path", sink)
-     .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(RATINGS).parquet(sink)
+    s = stream_table(spark, root, "ratings", RATINGS).where(F.col("rated_at").isNotNull())
+    run_to_end(s, sink, ckpt, "append", DataFrame.distinct)
+    return spark.read.schema(RATINGS).parquet(sink).select(*RATINGS.names).distinct()
 
 
 STREAM_DEDUPE_RATINGS_SQL = """
@@ -199,20 +190,18 @@ FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL GROUP BY user_id,
 def run_stream_user_sessions(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Session windows of each user's ratings (30-minute gap).
 
-    The stream keeps, under the watermark, a count per (user, movie, time); the
-    per-batch log is compacted and sessionised with the bucketed batch
-    operator.  That gives the sessions a session window would give once every
-    window has closed -- including the newest sessions of a finite stream,
-    which a session window in append mode would never emit.
+    Each batch logs a count per (user, movie, time); their sums are sessionised with the
+    batch operator.  That gives the sessions a session window would give once every window
+    has closed -- including the newest sessions of a finite stream, which a session window
+    in append mode would never emit, and rows that come after their session has closed.
     """
     sink, ckpt = _folders(spark, "stream_user_sessions", workdir)
-    s = (stream_table(spark, root, "ratings", RATINGS).where(F.col("rated_at").isNotNull())
-         .withWatermark("rated_at", WATERMARK)
-         .groupBy("user_id", "movie_id", "rated_at").agg(F.count("*").alias("n")))
-    run_to_end(s, sink, ckpt)
-    cur = current_rows(spark, sink, ["user_id", "movie_id", "rated_at"], s.schema)
-    rows = cur.select("user_id", "movie_id", "rated_at", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_k"))
-    return user_rating_sessions(rows.drop("_k"))
+    keys = ["user_id", "movie_id", "rated_at"]
+    s = stream_table(spark, root, "ratings", RATINGS).where(F.col("rated_at").isNotNull())
+    run_to_end(s, sink, ckpt, "append", lambda batch: batch.groupBy(*keys).agg(F.count("*").alias("n")))
+    schema = T.StructType([*(RATINGS[k] for k in keys), T.StructField("n", T.LongType())])
+    counts = spark.read.schema(schema).parquet(sink).groupBy(*keys).agg(F.sum("n").cast("int").alias("n"))
+    return user_rating_sessions(counts.select(*keys, F.explode(F.sequence(F.lit(1), "n")).alias("_k")).drop("_k"))
 
 
 # -------------------------------------------------------- ingest of rating lines

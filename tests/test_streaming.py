@@ -9,19 +9,22 @@ import shutil
 import duckdb
 import pytest
 
-from marquee.plans import ingest
+from marquee.plans import ingest, sessions
 from marquee.streaming import jobs
 from tests.oracle import assert_same
 
 
 def _split_table(src: str, dst: str, table: str, parts: int) -> list[str]:
+    """The table in several files: ratings by user, so that every file spans all times and most
+    rows are late; lines in their order."""
     con = duckdb.connect()
     n = con.execute(f"SELECT count(*) FROM read_parquet('{src}/{table}.parquet')").fetchone()[0]
     step = n // parts + 1
     files = []
     for i in range(parts):
         path = os.path.join(dst, f"{table}-{i}.parquet")
-        con.execute(f"COPY (SELECT * FROM read_parquet('{src}/{table}.parquet') LIMIT {step} OFFSET {i * step}) "
+        part = f"WHERE user_id % {parts} = {i}" if table == "ratings" else f"LIMIT {step} OFFSET {i * step}"
+        con.execute(f"COPY (SELECT * FROM read_parquet('{src}/{table}.parquet') {part}) "
                     f"TO '{path}' (FORMAT PARQUET)")
         files.append(path)
     return files
@@ -33,6 +36,7 @@ CASES = {
     "stream_user_running_counts": (jobs.run_stream_user_running_counts, jobs.STREAM_USER_RUNNING_COUNTS_SQL),
     "stream_latest_rating_state": (jobs.run_stream_latest_rating_state, jobs.STREAM_LATEST_RATING_STATE_SQL),
     "stream_dedupe_ratings": (jobs.run_stream_dedupe_ratings, jobs.STREAM_DEDUPE_RATINGS_SQL),
+    "stream_user_sessions": (jobs.run_stream_user_sessions, sessions.USER_RATING_SESSIONS_SQL),
     "stream_genre_daily_sliding": (jobs.run_stream_genre_daily_sliding, jobs.STREAM_GENRE_DAILY_SLIDING_SQL),
 }
 
@@ -61,3 +65,12 @@ def test_restart_gives_the_batch_answer(spark, data_dir, scratch_dir, name):
         "(FORMAT PARQUET)")
     shutil.copy(os.path.join(src, "movie_genres.parquet"), con_dir)
     assert_same(result, sql, con_dir)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir, scratch_dir):
+    folder = os.path.join(scratch_dir, "live", "ratings.parquet")
+    os.makedirs(folder)
+    _split_table(os.path.join(data_dir, "sf0.001"), folder, "ratings", 3)
+    result = jobs.run_stream_dedupe_ratings(spark, os.path.dirname(folder))
+    rows = spark.read.parquet(folder).where("rated_at IS NOT NULL").distinct()
+    assert result.count() == rows.count() > 0 and result.exceptAll(rows).isEmpty()
