@@ -70,8 +70,7 @@ def whitespace_word_count(c: ColumnOrName) -> Column:
 
 def word_tokens(c: ColumnOrName) -> Column:
     """Maximal runs of Unicode letters and digits, lower-cased, as an array."""
-    tokens = F.regexp_extract_all(_col(c), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.transform(tokens, lambda t: F.lower(t))
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def fn_period_bucket(year: ColumnOrName, start: int, end: int | None, width: int) -> Column:

@@ -25,7 +25,7 @@ from marquee.plans import catalogue, genres, joins
 from marquee.schemas import MOVIES, RATINGS
 from marquee.session import run_dir
 from marquee.sources.csv_files import (
-    csv_to_parquet, load_by_format, scan_csv, scan_csv_inferred, scan_parquet, scan_text_delimited,
+    csv_to_parquet, load_by_format, scan_csv, scan_csv_inferred, scan_parquet, scan_text_delimited, utc_text,
     write_csv,
 )
 from marquee.sources.tables import catalog, table_path
@@ -48,7 +48,7 @@ def run_scan_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
 def run_scan_text_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Ratings written as comma-separated text lines, then split and cast back."""
     path = f"{run_dir(spark, 'scan_text_delimited')}/ratings_txt"
-    r = catalog(spark, root).ratings
+    r = catalog(spark, root).ratings.withColumn("rated_at", utc_text(F.col("rated_at")))
     r.select(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in r.columns]))\
         .write.text(path)
     return scan_text_delimited(spark, path, RATINGS)

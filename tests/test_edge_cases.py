@@ -158,3 +158,28 @@ def test_ratings_by_month_round_trip_and_rerun(spark, data_dir, scratch_dir):
     assert first == second and sum(n for _, n in first) == r.count()
     back = spark.read.parquet(path).select(*RATINGS.fieldNames())
     assert Counter(spark_rows(back)) == Counter(spark_rows(r))
+
+
+def test_csv_readers_keep_every_value(spark, tmp_path):
+    """Quotes with commas, line breaks, empty strings and the repeated hour at the end of summer
+    time come back as they were written."""
+    from pyspark.sql import functions as F
+
+    from marquee.sources import csv_files
+
+    rows = [(1, 'Say "hi", x'), (2, "two\nlines"), (3, ""), (4, None), (5, " outer ")]
+    table = spark.createDataFrame(rows, "movie_id long, title string")
+    csv_files.write_csv(table, str(tmp_path / "all"))
+    assert sorted(map(tuple, csv_files.load_by_format(spark, str(tmp_path / "all"), "csv", table.schema).collect())) == rows
+    csv_files.write_csv(table.where("movie_id = 1"), str(tmp_path / "one"))
+    assert [tuple(r) for r in csv_files.scan_csv_inferred(spark, str(tmp_path / "one"), ["id", "title"]).collect()] == rows[:1]
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.range(1_730_600_000, 1_730_620_000, 1800).select(F.timestamp_seconds("id").alias("t"))
+        times.select(F.concat_ws("|", csv_files.utc_text(F.col("t")), F.lit("x"))).write.text(str(tmp_path / "times"))
+        back = csv_files.scan_text_delimited(spark, str(tmp_path / "times"), times.schema, "|")
+        assert back.exceptAll(times).isEmpty() and back.count() == times.count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
