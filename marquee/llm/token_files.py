@@ -89,9 +89,13 @@ def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 cut = [text.replace("\n", " ").split(" ") for text in batch.column("text").slice(start, 128).to_pylist()]
                 if len(known) > MEMORY:
                     known.clear()
-                new = [*{piece for pieces in cut for piece in pieces if piece not in known}]
-                for piece, found in zip(new, encode(new, add_special_tokens=False)):
+                new = {piece for pieces in cut for piece in pieces if piece not in known}
+                # A comma or full stop after a letter is a token of its own.
+                marked = {p for p in new if p[-1:] in (".", ",") and p[-2:-1].isascii() and p[:-1].isalpha()}
+                ask = [*(new - marked | {part for p in marked for part in (p[:-1], p[-1]) if part not in known})]
+                for piece, found in zip(ask, encode(ask, add_special_tokens=False)):
                     known[piece] = array("I", found.ids).tobytes()
+                known.update((p, known[p[:-1]] + known[p[-1]]) for p in marked)
                 ids.extend(b"".join(map(known.__getitem__, pieces)) + end for pieces in cut)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("part"), pa.array(range(place, place + len(ids)), pa.int64()),
