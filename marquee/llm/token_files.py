@@ -17,6 +17,7 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +68,15 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(content: str) -> tuple[Callable, dict[str, bytes]]:
-    """The tokenizer, and the ids of pieces met before: both serve later tasks of a worker."""
+def _tokenizer(content: str) -> tuple[Callable, bool, dict[str, bytes]]:
+    """The tokenizer, whether it ignores letter case, and the ids of pieces met before, which
+    serve later tasks of a worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(content).encode_batch_fast, {}
+    encode = Tokenizer.from_str(content).encode_batch_fast
+    small, large = (found.ids for found in encode([ascii_lowercase, ascii_uppercase], add_special_tokens=False))
+    return encode, small == large, {}
 
 
 def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -80,16 +84,17 @@ def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = _tokenizer(sent.value)
+        encode, uncased, known = _tokenizer(sent.value)
         end, place = np.array([end_id], "<u4").tobytes(), 0
         for batch in in_slices(batches):
             ids = []
             for start in range(0, batch.num_rows, 128):
                 # White space parts tokens, so each piece between spaces has its own ids.
-                cut = [text.replace("\n", " ").split(" ") for text in batch.column("text").slice(start, 128).to_pylist()]
+                texts = batch.column("text").slice(start, 128).to_pylist()
+                cut = [(text.lower() if uncased and text.isascii() else text).replace("\n", " ").split(" ") for text in texts]
                 if len(known) > MEMORY:
                     known.clear()
-                new = {piece for pieces in cut for piece in pieces if piece not in known}
+                new = set().union(*cut).difference(known)
                 # A comma or full stop after a letter is a token of its own.
                 marked = {p for p in new if p[-1:] in (".", ",") and p[-2:-1].isascii() and p[:-1].isalpha()}
                 ask = [*(new - marked | {part for p in marked for part in (p[:-1], p[-1]) if part not in known})]
@@ -109,11 +114,10 @@ def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
-    for batch in batches:
-        for tokens in batch.column("tokens"):
-            new = np.bincount(np.frombuffer(tokens.as_py(), "<u4"), minlength=len(total))
-            new[: len(total)] += total
-            total = new
+    for batch in in_slices(batches):
+        new = np.bincount(np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "<u4"), minlength=len(total))
+        new[: len(total)] += total
+        total = new
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 
@@ -122,7 +126,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
                       text_col: str = "text", end_id: int = 1) -> None:
     """Write ``docs`` to a new token file folder at ``path``, in ascending id order.
 
-    ``tokenizer`` is the JSON of a tokenizer whose tokens never span white space.  Special
+    ``tokenizer`` is the JSON of a tokenizer whose tokens never span white space, nor a letter
+    and the comma or full stop after it.  Special
     tokens are added to no text; ``end_id`` ends every document, empty ones too.  Rows with
     a NULL id come first; rows that repeat an id are ordered by their text."""
     spark = docs.sparkSession
