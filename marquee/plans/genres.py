@@ -6,7 +6,7 @@ one row per movie -- or per (movie, year) -- before they meet the genre table,
 so the join and every later shuffle are sized by the catalogue rather than by
 the ratings.  Joins against movie-sized tables are left unhinted: adaptive
 execution broadcasts them when their measured size is small and otherwise
-keeps a sort-merge join, splitting the partition of a hot movie.
+keeps a sort-merge join.
 """
 
 from __future__ import annotations
