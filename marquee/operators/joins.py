@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import stored
+
 STRATEGIES = ("broadcast", "repartition", "sort_merge", "auto")
 
 JOIN_OPERATORS = ("BroadcastHashJoin", "ShuffledHashJoin", "SortMergeJoin",
@@ -41,10 +43,23 @@ def join_with_strategy(large: DataFrame, small: DataFrame, on: str | Sequence[st
     return large.join(small, on, how)
 
 
+def join_stored(large: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
+                name: str = "join_side") -> DataFrame:
+    """Join ``large``, in which a few keys may hold much of the rows, to a computed ``small`` side.
+
+    The result of an aggregate or of another join is already partitioned on the key, so the
+    planner adds no shuffle below the join, and adaptive execution can only split a hot key
+    where both sides are shuffled for the join itself.  ``small`` is therefore written to the
+    shared folder first: the planner then knows its size, broadcasts it if it is small enough,
+    and otherwise shuffles both sides and splits the hot key's partition.
+    """
+    return large.join(stored(small, name), on, how)
+
+
 def physical_join_operators(df: DataFrame) -> list[str]:
-    """Names of the join operators in the executed plan (the final plan after adaptive
-    re-planning when the query has run)."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    """Names of the join operators in the plan of ``df``: the plan that ran, if ``df`` itself
+    has been collected, not the one it was first given."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     return [op for op in JOIN_OPERATORS if op in plan]
 
 

@@ -4,9 +4,10 @@ Ratings are the large side everywhere.  Whenever a figure can be built from
 per-movie partials (counts, sums, per-value counts) the ratings are reduced to
 one row per movie -- or per (movie, year) -- before they meet the genre table,
 so the join and every later shuffle are sized by the catalogue rather than by
-the ratings.  Joins against movie-sized tables are left unhinted: adaptive
-execution broadcasts them when their measured size is small and otherwise
-keeps a sort-merge join.
+the ratings.  Joins against movie-sized tables are left unhinted: they are
+broadcast when their measured size is small and otherwise stay sort-merge joins.
+Where single ratings are joined, the movie-sized side is written down first, so
+that the partition of a very often rated movie can be split.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from marquee.operators.relational import (
     movie_profile, top_by_count,
 )
 from marquee.operators.topk import top_k_per_group
+from marquee.session import stored
 from marquee.sources.tables import catalog
 
 HALF_STARS = [x / 2 for x in range(1, 11)]
@@ -138,8 +140,8 @@ GROUP BY 1
 
 # ---------------------------------------------------------------- genre top rater
 
-def _rating_extremes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group: the best and worst rated movie title.
+def rating_extremes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: the number of rows and the best and worst rated movie title.
 
     Best is the highest rating, then the higher popularity (NULL lowest), then
     the lowest movie_id; worst the lowest rating with the same tie-breaks.
@@ -150,29 +152,40 @@ def _rating_extremes(rows: DataFrame, keys: list[str]) -> DataFrame:
                     F.struct(-F.col("rating"), pop_missing, -pop, F.col("movie_id")))
     worst = F.min_by(F.struct("title", "rating"),
                      F.struct(F.col("rating"), pop_missing, -pop, F.col("movie_id")))
-    return (rows.groupBy(*keys).agg(best.alias("_b"), worst.alias("_w"))
-            .select(*keys, F.col("_b.title").alias("favorite_title"),
+    return (rows.groupBy(*keys).agg(F.count("*").alias("n_ratings"), best.alias("_b"), worst.alias("_w"))
+            .select(*keys, "n_ratings", F.col("_b.title").alias("favorite_title"),
                     F.col("_b.rating").alias("max_rating"),
                     F.col("_w.title").alias("least_favorite_title"),
                     F.col("_w.rating").alias("min_rating")))
 
 
+def catalogue_genres(movies: DataFrame, movie_genres: DataFrame) -> DataFrame:
+    """The distinct genres of each catalogue movie, with its best-known title and popularity."""
+    return distinct_genres(movie_genres).join(
+        movie_profile(movies).select("movie_id", "title", "popularity"), "movie_id")
+
+
+def _genre_winners(rated: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre the user with the most ratings: one row per genre, written down so that the
+    ratings can be filtered by it without being shuffled."""
+    counts = (rated.select("user_id", "movie_id").join(genres.select("movie_id", "genre"), "movie_id")
+              .groupBy("genre", "user_id").agg(F.count("*").alias("n_ratings")))
+    return stored(top_by_count(counts, ["genre"], "user_id", "n_ratings"), "genre_winners")
+
+
 def genre_top_rater(ratings: DataFrame, movies: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Per genre, the user with the most ratings there and their best and worst rated movie.
 
     Only catalogue movies count; a rating belongs to each distinct genre of its
-    movie.  The plan counts every (genre, user) with a hash aggregate, picks
-    one winner per genre, and only then looks at the winners' own ratings to
-    find the extremes, so the expensive ordered pick runs on a tiny subset.
+    movie.  Every (genre, user) is counted with a hash aggregate and one winner
+    is picked per genre.  Only the winners' own ratings are then joined to the
+    genres again to find the extremes.
     """
-    profile = movie_profile(movies).select("movie_id", "title", "popularity")
-    genres = distinct_genres(movie_genres).join(profile.select("movie_id"), "movie_id", "left_semi")
-    rows = _rated(ratings).select("user_id", "movie_id", "rating").join(genres, "movie_id")
-    counts = rows.groupBy("genre", "user_id").agg(F.count("*").alias("n_ratings"))
-    winners = top_by_count(counts, ["genre"], "user_id", "n_ratings")
-    mine = rows.join(winners, ["genre", "user_id"]).join(profile, "movie_id")
-    ext = _rating_extremes(mine, ["genre", "user_id", "n_ratings"])
-    return ext.select("genre", "user_id", "n_ratings", "favorite_title", "max_rating",
+    rated = _rated(ratings).select("user_id", "movie_id", "rating")
+    genres = stored(catalogue_genres(movies, movie_genres), "catalogue_genres")
+    winners = _genre_winners(rated, genres).select("genre", "user_id")
+    mine = rated.join(winners, "user_id").join(genres, ["movie_id", "genre"])
+    return rating_extremes(mine, ["genre", "user_id"]).select("genre", "user_id", "n_ratings", "favorite_title", "max_rating",
                       "least_favorite_title", "min_rating")
 
 
@@ -210,10 +223,8 @@ def genre_top_rater_bag(ratings: DataFrame, movies: DataFrame, movie_genres: Dat
     multiply, unknown movies count); titles are looked up afterwards among catalogue movies
     at the extreme ratings, and a genre whose extreme has no catalogue movie is dropped."""
     g = movie_genres.where(F.col("genre").isNotNull()).select("movie_id", "genre")
-    rows = _rated(ratings).select("user_id", "movie_id", "rating").join(g, "movie_id")
-    counts = rows.groupBy("genre", "user_id").agg(F.count("*").alias("n_ratings"))
-    winners = top_by_count(counts, ["genre"], "user_id", "n_ratings")
-    mine = rows.join(winners, ["genre", "user_id"])
+    rated = _rated(ratings).select("user_id", "movie_id", "rating")
+    mine = rated.join(_genre_winners(rated, g), "user_id").join(g, ["movie_id", "genre"], "left_semi")
     profile = movie_profile(movies).select("movie_id", "title", "popularity", F.lit(True).alias("_known"))
     pop = F.coalesce(F.col("popularity"), F.lit(float("-inf")))
     tie = [F.col("popularity").isNull(), -pop, F.col("movie_id")]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.joins import join_with_strategy, physical_join_operators
+from marquee.operators.joins import join_stored, join_with_strategy, physical_join_operators
 from marquee.operators.relational import distinct_genres, movie_profile
 from marquee.schemas import JOINED_RATING_COLUMNS
 from marquee.session import run_dir
@@ -82,13 +82,13 @@ COMPARISON_SCHEMA = T.StructType([
 
 
 def run_to_completion(df: DataFrame) -> tuple[int, float, list[str]]:
-    """Execute ``df`` fully (every row produced, nothing collected) and return its row
-    count, the wall time of that execution in seconds and the join operators of the
-    executed plan.  The count is taken by a separate, untimed query."""
+    """Produce every row of ``df`` with all its columns once and return the row count, the
+    wall time in seconds and the join operators of the plan that ran.  The rows are reduced
+    to a count and a hash over all columns, so none is skipped and none is collected."""
+    digest = df.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*df.columns)).alias("h"))
     t0 = time.perf_counter()
-    df.write.format("noop").mode("overwrite").save()
-    seconds = time.perf_counter() - t0
-    return df.count(), seconds, physical_join_operators(df)
+    n = digest.collect()[0]["n"]
+    return n, time.perf_counter() - t0, physical_join_operators(digest)
 
 
 def join_strategy_comparison(ratings: DataFrame, genre_sample: DataFrame,
@@ -131,7 +131,7 @@ def movie_details(movies: DataFrame, movie_genres: DataFrame) -> DataFrame:
 
 def ratings_enriched(ratings: DataFrame, movies: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Each rating of a catalogue movie with the movie's title, popularity and genre list."""
-    return (ratings.join(movie_details(movies, movie_genres), "movie_id")
+    return (join_stored(ratings, movie_details(movies, movie_genres), "movie_id", name="movie_details")
             .select("user_id", "movie_id", "rating", "rated_at", "title", "popularity", "genres"))
 
 

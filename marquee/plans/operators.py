@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from marquee.functions import (
     fn_cast, fn_period_bucket, fn_profit_percent, fn_split_element, fn_word_count, fn_year,
 )
-from marquee.operators.joins import join_back_to_aggregate
+from marquee.operators.joins import join_back_to_aggregate, join_stored
 from marquee.operators.relational import (
     agg_argmax, agg_collect_list, distinct_genres, explode_words, filter_equals, filter_on_aggregate,
-    filter_positive, filter_present, filter_year_range, limit_rows, movie_profile, project_rename,
+    filter_positive, filter_present, filter_year_range, limit_rows, project_rename,
     union_tagged,
 )
 from marquee.plans import catalogue, genres, joins
@@ -127,11 +127,12 @@ def run_join_inner(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_join_multiway(spark: SparkSession, root: str) -> DataFrame:
-    """Each rating with its movie's title and popularity and each of its genres."""
+    """Each rating with its movie's title and popularity and each of its genres.
+
+    The two movie-sized tables are joined first, so the ratings are joined only once."""
     c = catalog(spark, root)
-    return (c.ratings.select("user_id", "movie_id", "rating")
-            .join(c.movies.select("movie_id", "title", "popularity"), "movie_id")
-            .join(c.movie_genres, "movie_id"))
+    labelled = c.movies.select("movie_id", "title", "popularity").join(c.movie_genres, "movie_id")
+    return join_stored(c.ratings.select("user_id", "movie_id", "rating"), labelled, "movie_id")
 
 
 def run_join_back_to_aggregate(spark: SparkSession, root: str) -> DataFrame:
@@ -185,9 +186,8 @@ def _rated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rated_genres(spark: SparkSession, root: str) -> DataFrame:
-    c = catalog(spark, root)
-    return (c.ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
-            .join(distinct_genres(c.movie_genres), "movie_id"))
+    rated = _rated(spark, root).select("user_id", "movie_id", "rating")
+    return join_stored(rated, distinct_genres(catalog(spark, root).movie_genres), "movie_id")
 
 
 def run_agg_count(spark: SparkSession, root: str) -> DataFrame:
@@ -243,11 +243,9 @@ def run_agg_best_and_worst(spark: SparkSession, root: str) -> DataFrame:
     """Per (genre, user): ratings, and the best and worst rated catalogue movie, ties to the
     more popular movie, then the lowest id."""
     c = catalog(spark, root)
-    prof = movie_profile(c.movies).select("movie_id", "title", "popularity")
-    rows = _rated_genres(spark, root).join(prof, "movie_id")
-    ext = genres._rating_extremes(rows, ["genre", "user_id"])
-    counts = rows.groupBy("genre", "user_id").agg(F.count("*").alias("n_ratings"))
-    return counts.join(ext, ["genre", "user_id"])
+    rated = _rated(spark, root).select("user_id", "movie_id", "rating")
+    rows = join_stored(rated, genres.catalogue_genres(c.movies, c.movie_genres), "movie_id")
+    return genres.rating_extremes(rows, ["genre", "user_id"])
 
 
 def run_agg_first(spark: SparkSession, root: str) -> DataFrame:
@@ -376,6 +374,21 @@ SELECT count(*) FILTER (WHERE rating > 3.0) AS n_high, count(*) AS n_rows FROM r
 """
 AGG_TWO_LEVEL_SQL = f"SELECT genre, max(n_ratings) AS max_user_ratings FROM ({AGG_COUNT_SQL}) GROUP BY genre"
 DISTINCT_ROWS_SQL = "SELECT DISTINCT movie_id, genre FROM movie_genres"
+AGG_BEST_AND_WORST_SQL = f"""
+WITH {genres.MOVIE_PROFILE_CTE},
+g AS (SELECT DISTINCT movie_id, genre FROM movie_genres WHERE genre IS NOT NULL),
+r AS (SELECT g.genre, x.user_id, x.movie_id, x.rating, prof.title, prof.popularity,
+             row_number() OVER (PARTITION BY g.genre, x.user_id
+                                ORDER BY x.rating DESC, prof.popularity DESC NULLS LAST, x.movie_id) AS b,
+             row_number() OVER (PARTITION BY g.genre, x.user_id
+                                ORDER BY x.rating, prof.popularity DESC NULLS LAST, x.movie_id) AS w
+      FROM ratings x JOIN g ON x.movie_id = g.movie_id JOIN prof ON x.movie_id = prof.movie_id
+      WHERE x.rating IS NOT NULL)
+SELECT genre, user_id, count(*) AS n_ratings,
+       max(title) FILTER (WHERE b = 1) AS favorite_title, max(rating) AS max_rating,
+       max(title) FILTER (WHERE w = 1) AS least_favorite_title, min(rating) AS min_rating
+FROM r GROUP BY genre, user_id
+"""
 AGG_FIRST_SQL = f"""
 SELECT genre, user_id, n_ratings FROM (
   SELECT *, row_number() OVER (PARTITION BY genre ORDER BY n_ratings DESC, user_id) AS rn FROM ({AGG_COUNT_SQL}))

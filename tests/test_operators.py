@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_stored
 from marquee.operators.topk import top_k_per_group
+from marquee.plans import operators as blocks
 from marquee.sources.delivery import movie_records
+from tests.oracle import assert_same
 
 
 def _random_field(rng: random.Random) -> str:
@@ -88,3 +92,33 @@ def test_word_counts_match_python_splitting(spark):
             assert r["k"] == [w.lower() for w in re.findall(r"[^\W_]+", t)]
 
     check()
+
+
+BLOCKS = sorted(n[:-4].lower() for n in dir(blocks) if n.endswith("_SQL"))
+
+
+@pytest.mark.parametrize("name", BLOCKS)
+def test_building_blocks_match_sql(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.01")
+    assert_same(getattr(blocks, f"run_{name}")(spark, folder), getattr(blocks, f"{name.upper()}_SQL"), folder)
+
+
+def test_join_to_a_computed_side_splits_a_hot_key(spark):
+    # Made-up rows: half of the large side has one key.
+    large = spark.range(0, 200_000, 1, 8).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("k"),
+                                                 F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    small = large.groupBy("k").agg(F.count("*").alias("n"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = join_stored(large, small, "k").agg(F.count("*"), F.max("n"), F.count("v"))
+        assert joined.collect() == [(200_000, 100_000, 200_000)]
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
