@@ -12,72 +12,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 DAY_SECONDS = 86_400
 
-# A key holding at least this share of the rows is hot.  There can be at most
-# 1 / HOT_SHARE hot keys, so their set is small enough to broadcast at any scale.
-HOT_SHARE = 0.001
 
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of ``df``'s rows (never more than 1 / share keys)."""
-    counts = df.groupBy(key).agg(F.count("*").alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("_n") >= F.lit(share) * F.col("_total")).select(key))
-
-
-def _split_hot(df: DataFrame, key: str, share: float) -> tuple[DataFrame, DataFrame]:
-    hot = F.broadcast(hot_keys(df, key, share))
-    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+def _bucket(ts: str, bucket_seconds: int) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
 
 
 def with_previous_time(df: DataFrame, key: str, ts: str, out: str = "prev_ts",
-                       hot_share: float = HOT_SHARE) -> DataFrame:
+                       bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Add ``out``: the ``ts`` of the row before each row in the key's time order.
 
     Rows with equal times are adjacent, so a tie yields a zero gap; the first
-    row of a key gets NULL.  Ordinary keys use one window per key; the rows
-    of hot keys are handled per (key, day) so no task receives a whole hot key.
-    ``ts`` must not be NULL.
+    row of a key gets NULL.  ``ts`` must not be NULL.
     """
-    cold, hot = _split_hot(df, key, hot_share)
-    plain = cold.withColumn(out, F.lag(ts).over(Window.partitionBy(key).orderBy(ts)))
-    return plain.unionByName(_previous_time_bucketed(hot, key, ts, out))
-
-
-def with_session_start(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "session_start",
-                       hot_share: float = HOT_SHARE) -> DataFrame:
-    """Add ``out``: the time of the first row of the row's session.
-
-    A session starts at a key's first row and wherever ``ts`` exceeds the
-    previous row's by more than ``gap_seconds`` (exactly the gap stays in the
-    session).  Ordinary keys use one ordered window per key; hot keys are cut
-    into per-day fragments first (see :func:`_session_start_bucketed`).
-    ``ts`` must not be NULL.
-    """
-    cold, hot = _split_hot(df, key, hot_share)
-    w = Window.partitionBy(key).orderBy(ts)
-    prev = F.lag(ts).over(w)
-    opens = F.when(prev.isNull() | (F.unix_micros(ts) - F.unix_micros(prev) > F.lit(gap_seconds * 1_000_000)),
-                   F.col(ts))
-    # A range frame takes every row tied with the current time, so tied rows
-    # agree on their session whatever order they sort in.
-    plain = (cold.withColumn("_start", opens)
-             .withColumn(out, F.max("_start").over(w.rangeBetween(Window.unboundedPreceding,
-                                                                    Window.currentRow)))
-             .drop("_start"))
-    return plain.unionByName(_session_start_bucketed(hot, key, ts, gap_seconds, out))
-
-
-def _bucket(ts: str, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
-
-
-def _previous_time_bucketed(df: DataFrame, key: str, ts: str, out: str,
-                            bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Previous times for the rows of hot keys, one ordered pass per (key, bucket)."""
     b = df.withColumn("_b", _bucket(ts, bucket_seconds))
     local = b.withColumn("_lag", F.lag(ts).over(Window.partitionBy(key, "_b").orderBy(ts)))
     last = b.groupBy(key, "_b").agg(F.max(ts).alias("_last"))
@@ -87,13 +37,17 @@ def _previous_time_bucketed(df: DataFrame, key: str, ts: str, out: str,
             .drop("_b", "_lag", "_carry"))
 
 
-def _session_start_bucketed(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str,
-                            bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Session starts for the rows of hot keys.  Rows are first cut into fragments: runs inside one (key,
-    bucket) with no larger gap, found with one ordered pass per bucket.  The
-    fragments -- one row each, far fewer than rows -- are then chained per key
-    in time order, a fragment continuing the previous one's session when the
-    gap between them is small enough.  ``ts`` must not be NULL.
+def with_session_start(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "session_start",
+                       bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add ``out``: the time of the first row of the row's session.
+
+    A session starts at a key's first row and wherever ``ts`` exceeds the
+    previous row's by more than ``gap_seconds`` (exactly the gap stays in the
+    session).  Rows are first cut into fragments: runs inside one (key, bucket)
+    with no larger gap, found with one ordered pass per bucket.  The fragments
+    -- one row each, far fewer than rows -- are then chained per key in time
+    order, a fragment continuing the previous one's session when the gap between
+    them is small enough.  ``ts`` must not be NULL.
     """
     gap = F.lit(gap_seconds * 1_000_000)
     b = df.withColumn("_b", _bucket(ts, bucket_seconds))
@@ -115,41 +69,62 @@ def _session_start_bucketed(df: DataFrame, key: str, ts: str, gap_seconds: int,
     return b.join(chained, [key, "_b", "_frag"]).drop("_b", "_open", "_frag")
 
 
-def with_record_start(df: DataFrame, key: str, pos: str, quotes: str, empty: str,
+def _with_quote_state(df: DataFrame, order: WindowSpec, opened: Column, kept: Column) -> DataFrame:
+    """Add what decides whether each row starts inside a quoted field.
+
+    ``opened`` tells whether the row ends inside one if it starts outside, ``kept`` whether it
+    does if it starts inside.  Where both agree the row sets the state whatever came before;
+    where only ``opened`` holds it reverses the state.  A row's state is therefore the last one
+    set, ``_set`` (NULL if none was), reversed ``_turns`` times: see :func:`_starts_inside`.
+    """
+    turn = (opened & ~kept).cast("int")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    return (df.withColumn("_total", F.sum(turn).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_fixed", F.when(opened == kept, (opened.cast("int") + F.col("_total")) % 2))
+            .withColumn("_set", F.last("_fixed", ignorenulls=True).over(before))
+            .withColumn("_turns", F.col("_total") - turn))
+
+
+def _starts_inside(first: Column) -> Column:
+    """Whether a row starts inside a quoted field (0 or 1), ``first`` being the state of the first row."""
+    return (F.coalesce(F.col("_set"), first) + F.col("_turns")) % 2
+
+
+def with_record_start(df: DataFrame, key: str, pos: str, opened: str, kept: str, empty: str,
                       out: str = "record_start", chunk: int = 4096) -> DataFrame:
     """Group the physical lines of a quoted text file into records.
 
-    ``pos`` is the line number (unique within ``key``), ``quotes`` the number of
-    quote characters on the line and ``empty`` whether the line is empty.  A
-    line is inside a record when the quotes on the earlier lines of its file are
-    unbalanced (an odd count); a line outside opens a new record unless it is
-    empty, in which case it is skipped.  Adds ``out``: the line number that
-    opened the line's record, NULL for a skipped line.
-
-    Lines are cut into chunks of ``chunk`` line numbers.  One ordered pass per
-    chunk computes, for both possible parities entering the chunk, the latest
-    record opening so far; a window over one summary row per chunk then fixes
-    each chunk's real entering parity and the record still open from earlier
-    chunks.  No task ever holds more than one chunk of a file.
+    ``pos`` is the line number (unique within ``key``), ``empty`` tells whether the line is
+    empty, ``opened`` and ``kept`` whether it ends inside a quoted field if it starts outside
+    or inside one.  A line that starts outside opens a new record unless it is empty, in which
+    case it is skipped.  Adds ``out``: the line number that opened the line's record, NULL for
+    a skipped line.
+
+    Lines are cut into chunks of ``chunk`` line numbers.  One ordered pass per chunk finds, for
+    both states in which the chunk can start, the latest record opening so far; a window over
+    one summary row per chunk then fixes the chunk's real first state and the record still open
+    from earlier chunks.  No task ever holds more than one chunk of a file.
     """
     c = df.withColumn("_chunk", F.floor(F.col(pos) / F.lit(chunk)).cast("bigint"))
     w = Window.partitionBy(key, "_chunk").orderBy(pos)
-    before = F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    c = c.withColumn("_par", before)
+    c = _with_quote_state(c, w, F.col(opened), F.col(kept))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for carry in (0, 1):
-        opens = (((F.col("_par") + carry) % 2) == 0) & ~F.col(empty)
-        c = c.withColumn(f"_last{carry}", F.max(F.when(opens, F.col(pos))).over(upto))
-    summary = c.groupBy(key, "_chunk").agg((F.sum(quotes) % 2).alias("_total"),
-                                           F.max("_last0").alias("_end0"), F.max("_last1").alias("_end1"))
+    last_fixed = F.max_by("_fixed", F.when(F.col("_fixed").isNotNull(), F.col(pos)))
+    ends = []
+    for first in (0, 1):
+        opens = (_starts_inside(F.lit(first)) == 0) & ~F.col(empty)
+        c = c.withColumn(f"_last{first}", F.max(F.when(opens, F.col(pos))).over(upto))
+        ends += [F.max(f"_last{first}").alias(f"_end{first}"),
+                 ((F.coalesce(last_fixed, F.lit(first)) + F.max("_total")) % 2 == 1).alias(f"_inside{first}")]
     wc = Window.partitionBy(key).orderBy("_chunk")
-    summary = summary.withColumn(
-        "_carry", F.coalesce(F.sum("_total").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2)
-    summary = summary.withColumn("_end", F.when(F.col("_carry") == 0, F.col("_end0")).otherwise(F.col("_end1")))
-    summary = summary.withColumn("_open_before", F.max("_end").over(wc.rowsBetween(Window.unboundedPreceding, -1)))
-    j = c.join(summary.select(key, "_chunk", "_carry", "_open_before"), [key, "_chunk"])
-    inside = ((F.col("_par") + F.col("_carry")) % 2) == 1
-    local = F.when(F.col("_carry") == 0, F.col("_last0")).otherwise(F.col("_last1"))
+    summary = _with_quote_state(c.groupBy(key, "_chunk").agg(*ends), wc, F.col("_inside0"), F.col("_inside1"))
+    summary = summary.withColumn("_first", _starts_inside(F.lit(0)))
+    end = F.when(F.col("_first") == 0, F.col("_end0")).otherwise(F.col("_end1"))
+    summary = summary.withColumn("_end", end).select(
+        key, "_chunk", "_first",
+        F.max("_end").over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_open_before"))
+    j = c.join(summary, [key, "_chunk"])
+    inside = _starts_inside(F.col("_first")) == 1
+    local = F.when(F.col("_first") == 0, F.col("_last0")).otherwise(F.col("_last1"))
     start = F.when(inside | ~F.col(empty), F.coalesce(local, F.col("_open_before")))
-    return (j.withColumn(out, start)
-            .drop("_chunk", "_par", "_last0", "_last1", "_carry", "_open_before"))
+    return j.withColumn(out, start).select(*df.columns, out)

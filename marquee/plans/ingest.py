@@ -1,5 +1,5 @@
 """Loading delivered CSV files: typed tables, quarantine, merges into the catalogue,
-duplicate files, the one-shot conversion, a resumable file-by-file load, and export.
+duplicate files, the one-shot conversion, a resumable load, and export.
 
 Every job that writes takes its output folder as an argument; the ``run_*``
 entry points put their output in a fresh folder under the session's shared
@@ -8,21 +8,19 @@ checkpoint directory.
 
 from __future__ import annotations
 
-import hashlib
-import json
-import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.plans.catalogue import top_profit_by_year
 from marquee.plans.ratings import high_rater_share
 from marquee.schemas import MOVIES, RATINGS
-from marquee.session import run_dir
+from marquee.session import run_dir, stored
 from marquee.sources.csv_files import read_back_csv, write_csv
 from marquee.sources.delivery import (
-    FEEDS, OUTPUT_COLUMNS, delivery_order, parse_feed, path_date, with_delivery_info,
+    FEEDS, OUTPUT_COLUMNS, delivery_order, feed_rows, path_date, split_rows, with_delivery_info,
 )
 from marquee.sources.tables import catalog
 
@@ -33,18 +31,16 @@ RATING_COLUMNS = [f.name for f in RATINGS.fields]
 def ingest_feed(landing_lines: DataFrame, feed: str, out: str, mode: str = "errorifexists") -> DataFrame:
     """Parse one feed, write its valid rows to ``out/<feed>`` and its rejected records to
     ``out/quarantine/<feed>`` as Parquet, and return the valid table as written."""
-    valid, rejected = parse_feed(landing_lines, feed)
-    valid = valid.select(*OUTPUT_COLUMNS[feed])
-    # Both outputs come from one parse: keep the parsed rows for the second
-    # write instead of parsing the feed again (recomputed from lineage if lost).
-    valid.persist()
-    rejected.persist()
+    # Both outputs come from one parse: the records are kept before they are split
+    # (and recomputed from lineage if lost).
+    rows = feed_rows(landing_lines, feed).persist()
     try:
+        valid, rejected = split_rows(rows)
+        valid = valid.select(*OUTPUT_COLUMNS[feed])
         valid.write.mode(mode).parquet(f"{out}/{feed}")
         rejected.write.mode(mode).parquet(f"{out}/quarantine/{feed}")
     finally:
-        valid.unpersist()
-        rejected.unpersist()
+        rows.unpersist()
     spark = landing_lines.sparkSession
     return spark.read.schema(valid.schema).parquet(f"{out}/{feed}")
 
@@ -190,9 +186,12 @@ CONVERSION_SCHEMA = T.StructType([
 def convert_deliveries(landing_lines: DataFrame, out: str, overwrite: bool = False) -> DataFrame:
     """Parse all three feeds and write each as a typed Parquet table under ``out/<feed>``
     (rejected records under ``out/quarantine/<feed>``).  An existing output is an error
-    unless ``overwrite``.  Returns one row per feed with rows written and rejected."""
+    unless ``overwrite``, raised before anything is written.  Returns one row per feed with rows written and rejected."""
     mode = "overwrite" if overwrite else "errorifexists"
     spark = landing_lines.sparkSession
+    existing = [p for f in FEEDS for p in (f"{out}/{f}", f"{out}/quarantine/{f}") if _exists(spark, p)]
+    if existing and not overwrite:
+        raise FileExistsError(f"output exists: {', '.join(existing)}")
     counts = []
     for feed in FEEDS:
         ingest_feed(landing_lines, feed, out, mode)
@@ -209,7 +208,7 @@ def run_csv_to_parquet_conversion(spark: SparkSession, root: str) -> DataFrame:
     return convert_deliveries(catalog(spark, root).landing_lines, run_dir(spark, "csv_to_parquet"))
 
 
-# ------------------------------------------------------ resumable file-by-file load
+# ------------------------------------------------------ resumable load
 
 INCREMENTAL_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -220,100 +219,63 @@ INCREMENTAL_SCHEMA = T.StructType([
 ])
 
 
-def _file_key(file_name: str) -> str:
-    """Partition and marker name of a delivery file (the same as :func:`_file_key_col`)."""
-    return hashlib.sha256(file_name.encode("utf-8")).hexdigest()[:32]
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _file_key_col(file_name) -> F.Column:
+def file_key(file_name: Column) -> Column:
+    """The partition of a delivery file in the loaded tables."""
     return F.substring(F.sha2(file_name, 256), 1, 32)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _done_files(spark: SparkSession, state_dir: str) -> set[str]:
-    path, fs = _fs_path(spark, f"{state_dir}/done")
-    if not fs.exists(path):
-        return set()
-    return {s.getPath().getName() for s in fs.listStatus(path)}
-
-
-def _mark_done(spark: SparkSession, state_dir: str, key: str, report: dict) -> None:
-    """Record a finished file: one small JSON marker per file, written atomically by
-    creating it under a temporary name and renaming it into place."""
-    final, fs = _fs_path(spark, f"{state_dir}/done/{key}")
-    tmp, _ = _fs_path(spark, f"{state_dir}/pending-{key}-{uuid.uuid4().hex}")
-    stream = fs.create(tmp, True)
-    stream.write(bytearray(json.dumps(report).encode("utf-8")))
-    stream.close()
-    fs.mkdirs(final.getParent())
-    fs.rename(tmp, final)
-
-
-def _staged(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
-    """One file's rows of a staged table (partition pruning reads only its folder)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("file_key", T.StringType())])
-    folder, fs = _fs_path(spark, path)
-    if not fs.exists(folder):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path).where(F.col("file_key") == key)
-
-
 def incremental_delivery_ingest(landing_lines: DataFrame, state_dir: str,
                                 max_files: int | None = None) -> DataFrame:
-    """Load delivery files one at a time, in order of the date in their path and then the
-    file name, appending valid rows to ``state_dir/tables/<feed>`` and rejected records to
-    ``state_dir/quarantine/<feed>``.
-
-    All pending files are parsed in one distributed pass into a staging table
-    of this run, partitioned by file.  Files are then committed in order: the
-    file's staged partition is copied into its own partition of the typed
-    table (dynamic partition overwrite) and only then is a per-file done marker
-    created.  A run stopped at any point and started again re-stages what is
-    still pending and redoes at most the file it was committing, replacing that
-    file's partial output, so every file is loaded exactly once; no step scans
-    the landing table once per file.  ``max_files`` bounds the files committed
-    by this call.  Returns the per-file report of all files done so far.
+    """Load the delivery files that are not yet done, appending valid rows to
+    ``state_dir/tables/<feed>`` and rejected records to ``state_dir/quarantine/<feed>``.
+
+    Every file has its own partition in these tables.  All pending files of a feed are
+    parsed and written together, replacing the partitions of these files only, and are
+    then reported under ``state_dir/done``, which is what marks them as done.  A run that
+    stopped at any point leaves at most partitions of files without a report; the next
+    run replaces them, so every file is loaded exactly once.  The number of Spark jobs does
+    not depend on the number of files.  ``max_files`` bounds the files loaded by this call,
+    taken in order of the date in their path and then the file name.  Returns the report
+    of all files done so far.
     """
     spark = landing_lines.sparkSession
-    info = with_delivery_info(landing_lines)
-    files = (info.groupBy("file_name", "feed", "delivery_date").agg(F.count("*").alias("n_lines"))
-             .orderBy("delivery_date", "file_name"))
-    done = _done_files(spark, state_dir)
-    pending = [r for r in files.toLocalIterator()
-               if r["feed"] in FEEDS and _file_key(r["file_name"]) not in done]
+    done = f"{state_dir}/done"
+    pending = (with_delivery_info(landing_lines).where(F.col("feed").isin(*FEEDS))
+               .groupBy("file_name", "feed", "delivery_date").agg(F.count("*").alias("n_lines")))
+    if _exists(spark, done):
+        pending = pending.join(spark.read.schema(INCREMENTAL_SCHEMA).json(done), "file_name", "left_anti")
     if max_files is not None:
-        pending = pending[:max_files]
-    if pending:
-        stage = f"{state_dir}/staging/{uuid.uuid4().hex}"
-        names = spark.createDataFrame([(r["file_name"],) for r in pending], "file_name string")
-        todo = landing_lines.join(names, "file_name", "left_semi")
-        schemas = {}
-        for feed in {r["feed"] for r in pending}:
-            valid, rejected = parse_feed(todo, feed)
-            valid = valid.select(*OUTPUT_COLUMNS[feed])
-            schemas[feed] = (valid.schema, rejected.schema)
-            for df, sub in ((valid, "tables"), (rejected, "quarantine")):
-                (df.withColumn("file_key", _file_key_col(F.col("file_name")))
-                 .write.mode("overwrite").partitionBy("file_key").parquet(f"{stage}/{sub}/{feed}"))
-        for row in pending:
-            key, feed = _file_key(row["file_name"]), row["feed"]
-            counts = {}
-            for i, sub in enumerate(("tables", "quarantine")):
-                part = _staged(spark, f"{stage}/{sub}/{feed}", schemas[feed][i], key)
-                counts[sub] = part.count()
-                (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        pending = pending.orderBy("delivery_date", "file_name").limit(max_files)
+    pending = stored(pending, "pending_files")
+    todo = landing_lines.join(pending.select("file_name"), "file_name", "left_semi")
+    counts = []
+    for feed in [r["feed"] for r in pending.select("feed").distinct().collect()]:
+        rows = feed_rows(todo, feed).persist()
+        try:
+            for part, sub in zip(split_rows(rows), ("tables", "quarantine")):
+                columns = OUTPUT_COLUMNS[feed] if sub == "tables" else part.columns
+                (part.select(*columns, file_key(F.col("file_name")).alias("file_key"))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("file_key").parquet(f"{state_dir}/{sub}/{feed}"))
-            _mark_done(spark, state_dir, key, {
-                "file_name": row["file_name"], "feed": feed, "n_lines": row["n_lines"],
-                "n_loaded": counts["tables"], "n_rejected": counts["quarantine"]})
-        folder, fs = _fs_path(spark, stage)
-        fs.delete(folder, True)
-    return spark.read.schema(INCREMENTAL_SCHEMA).json(f"{state_dir}/done")
+            counts.append(stored(rows.groupBy("file_name").agg(
+                F.count_if(F.col("reason").isNull()).alias("n_loaded"),
+                F.count_if(F.col("reason").isNotNull()).alias("n_rejected")), "file_counts"))
+        finally:
+            rows.unpersist()
+    if counts:
+        none = F.lit(0).cast("bigint")
+        (pending.join(reduce(DataFrame.unionByName, counts), "file_name", "left")
+         .select("file_name", "feed", "n_lines", F.coalesce("n_loaded", none).alias("n_loaded"),
+                 F.coalesce("n_rejected", none).alias("n_rejected"))
+         .write.mode("append").json(done))
+    if not _exists(spark, done):
+        return spark.createDataFrame([], INCREMENTAL_SCHEMA)
+    return spark.read.schema(INCREMENTAL_SCHEMA).json(done)
 
 
 def run_incremental_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -342,7 +304,7 @@ def load_movies(spark: SparkSession, root: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return catalog(spark, root).movies
     if fmt == "csv":
-        valid, _ = parse_feed(catalog(spark, root).landing_lines, "movies")
+        valid, _ = split_rows(feed_rows(catalog(spark, root).landing_lines, "movies"))
         return valid.select(*MOVIE_COLUMNS)
     raise ValueError(f"unknown input format {fmt!r}; expected 'csv' or 'parquet'")
 
@@ -352,7 +314,7 @@ def load_ratings(spark: SparkSession, root: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return catalog(spark, root).ratings
     if fmt == "csv":
-        valid, _ = parse_feed(catalog(spark, root).landing_lines, "ratings")
+        valid, _ = split_rows(feed_rows(catalog(spark, root).landing_lines, "ratings"))
         return valid.select(*RATING_COLUMNS)
     raise ValueError(f"unknown input format {fmt!r}; expected 'csv' or 'parquet'")
 

@@ -26,7 +26,7 @@ from marquee.operators.relational import distinct_genres
 from marquee.plans.sessions import user_rating_sessions
 from marquee.schemas import LANDING_LINES, RATINGS
 from marquee.session import run_dir
-from marquee.sources.delivery import OUTPUT_COLUMNS, parse_rating_lines
+from marquee.sources.delivery import OUTPUT_COLUMNS, rating_rows, split_rows
 from marquee.sources.tables import catalog
 
 
@@ -214,12 +214,16 @@ def run_stream_ingest_rating_lines(spark: SparkSession, root: str, workdir: str
     lines = stream_table(spark, root, "landing_lines", LANDING_LINES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, rejected = parse_rating_lines(batch)
-        valid.select(*OUTPUT_COLUMNS["ratings"]).write.mode("overwrite").parquet(
-            f"{base}/ratings/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
+        rows = rating_rows(batch).persist()
+        try:
+            valid, rejected = split_rows(rows)
+            valid.select(*OUTPUT_COLUMNS["ratings"]).write.mode("overwrite").parquet(
+                f"{base}/ratings/batch_id={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
     (lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", ckpt)
      .trigger(availableNow=True).start().awaitTermination())
-    valid_schema = parse_rating_lines(spark.createDataFrame([], LANDING_LINES))[0] \
+    valid_schema = split_rows(rating_rows(spark.createDataFrame([], LANDING_LINES)))[0] \
         .select(*OUTPUT_COLUMNS["ratings"]).schema
     return spark.read.schema(valid_schema).parquet(f"{base}/ratings").select(*OUTPUT_COLUMNS["ratings"])

@@ -132,16 +132,16 @@ def test_session_paths_agree(spark):
     rows = [(1, i, base + dt.timedelta(minutes=m)) for i, m in enumerate(offsets)]
     rows += [(2, 1, base), (2, 2, base + dt.timedelta(minutes=31))]
     df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rated_at timestamp")
-    plain = with_session_start(df, "user_id", "rated_at", 1800, hot_share=1.1)
-    split = with_session_start(df, "user_id", "rated_at", 1800, hot_share=0.0)
+    plain = with_session_start(df, "user_id", "rated_at", 1800, bucket_seconds=10**9)
+    split = with_session_start(df, "user_id", "rated_at", 1800)
     a = _rows(plain, "user_id", "movie_id", "session_start")
     assert a == _rows(split, "user_id", "movie_id", "session_start")
     starts = sorted({(u, s) for u, _, s in a})
     minutes = [(u, int((s - base.replace(tzinfo=None)).total_seconds() // 60)) if s.tzinfo is None else
                (u, int((s - base).total_seconds() // 60)) for u, s in starts]
     assert minutes == [(1, 0), (1, 120), (1, 200), (1, 300), (2, 0), (2, 31)]
-    p1 = _rows(with_previous_time(df, "user_id", "rated_at", hot_share=1.1), "user_id", "movie_id", "prev_ts")
-    p2 = _rows(with_previous_time(df, "user_id", "rated_at", hot_share=0.0), "user_id", "movie_id", "prev_ts")
+    p1 = _rows(with_previous_time(df, "user_id", "rated_at", bucket_seconds=10**9), "user_id", "movie_id", "prev_ts")
+    p2 = _rows(with_previous_time(df, "user_id", "rated_at"), "user_id", "movie_id", "prev_ts")
     gaps1 = sorted((u, m, p is None) for u, m, p in p1)
     assert gaps1 == sorted((u, m, p is None) for u, m, p in p2)
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import ingest
 from marquee.sources.tables import catalog
@@ -132,9 +133,9 @@ def test_movie_lines_match_python_csv(spark, data_dir):
 
 @pytest.mark.parametrize("chunk", [1, 2, 3, 7])
 def test_movie_records_across_chunk_borders(spark, data_dir, chunk):
-    from marquee.sources.delivery import parse_movie_lines
+    from marquee.sources.delivery import movie_rows, split_rows
     for folder in _folders(data_dir):
-        valid, _ = parse_movie_lines(catalog(spark, folder).landing_lines, chunk=chunk)
+        valid, _ = split_rows(movie_rows(catalog(spark, folder).landing_lines, chunk))
         got = Counter(spark_rows(valid.drop("delivery_date")))
         assert got == Counter(python_movie_records(folder))
 
@@ -167,8 +168,8 @@ def test_multiline_quoted_records(spark):
     ]
     lines = spark.createDataFrame([(i, f, n, t) for i, (f, n, t) in enumerate(rows)],
                                   "line_id bigint, file_name string, line_no int, line string")
-    from marquee.sources.delivery import parse_movie_lines
-    valid, rejected = parse_movie_lines(lines)
+    from marquee.sources.delivery import movie_rows, split_rows
+    valid, rejected = split_rows(movie_rows(lines))
     got = {r["movie_id"]: r for r in valid.collect()}
     assert set(got) == {1, 2}
     assert got[1]["title"] == "Alpha, One" and got[1]["summary"] == 'x "y"' and got[1]["line_no"] == 1
@@ -178,6 +179,30 @@ def test_multiline_quoted_records(spark):
     assert reasons == {6: "bad_release_date", 7: "bad_cost", 8: "bad_popularity"}
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 4096])
+def test_quotes_inside_unquoted_fields_match_python_csv(spark, chunk):
+    # Made-up delivery lines: quotes in the middle of unquoted fields, text after a closing
+    # quote, empty fields, and quoted fields that run over several lines.
+    texts = ['1,A 5" disk,s,,,,,', '2,Plain,s,,,,,', '3,"Over', 'two ""lines"", ""', 'three" tail,s 3",,,,,',
+             '4,"x"y"z",,,,,,', '', '5,"open', '"",still', '",end,,,,,', '6,a"b"c,"q,""r""",,,,,', ',"",,,,,,',
+             '7,"",",",,,,,', '8,last "one,"never closed', '9,x,,,,,,']
+    f = "incoming/movies/2026-11-02/batch-1.csv"
+    lines = spark.createDataFrame([(i, f, i + 1, t) for i, t in enumerate(texts)],
+                                  "line_id bigint, file_name string, line_no int, line string")
+    from marquee.sources.delivery import movie_rows, split_rows
+    valid, rejected = split_rows(movie_rows(lines, chunk))
+    got = sorted((r["movie_id"], r["title"], r["summary"]) for r in valid.collect())
+    want = sorted((int(r[0]), r[1] or None, r[2] or None)
+                  for r in csv.reader(t + "\n" for t in texts) if len(r) == 8 and r[0])
+    assert got == want and [r[0] for r in got] == [1, 2, 3, 4, 5, 6, 7]
+    assert {r["line_no"]: r["reason"] for r in rejected.collect()} == {12: "bad_movie_id", 14: "bad_quoting"}
+
+
+def test_incremental_ingest_of_no_lines(spark, scratch_dir):
+    none = spark.createDataFrame([], "line_id bigint, file_name string, line_no int, line string")
+    assert ingest.incremental_delivery_ingest(none, os.path.join(scratch_dir, "none")).collect() == []
+
+
 def test_csv_entry_points_match_parquet_logic(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     got = spark_rows(ingest.run_top_profit_by_year_csv(spark, folder))
@@ -255,8 +280,13 @@ def test_conversion_refuses_to_overwrite(spark, data_dir, scratch_dir):
     out = os.path.join(scratch_dir, "converted")
     first = {r["feed"]: (r["n_rows"], r["n_rejected"]) for r in ingest.convert_deliveries(lines, out).collect()}
     assert first["ratings"][0] == len(python_rating_records(os.path.join(data_dir, "sf0.01")))
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         ingest.convert_deliveries(lines, out)
+    only_ratings = os.path.join(scratch_dir, "partly")
+    ingest.ingest_feed(lines, "ratings", only_ratings)
+    with pytest.raises(FileExistsError):
+        ingest.convert_deliveries(lines, only_ratings)
+    assert not os.path.exists(os.path.join(only_ratings, "movies"))
     again = {r["feed"]: (r["n_rows"], r["n_rejected"])
              for r in ingest.convert_deliveries(lines, out, overwrite=True).collect()}
     assert again == first
@@ -307,8 +337,8 @@ def test_rating_line_formats(spark):
     ]
     df = spark.createDataFrame([(i, f, i + 1, t) for i, t in enumerate(lines)],
                                "line_id bigint, file_name string, line_no int, line string")
-    from marquee.sources.delivery import parse_rating_lines
-    valid, rejected = parse_rating_lines(df)
+    from marquee.sources.delivery import rating_rows, split_rows
+    valid, rejected = split_rows(rating_rows(df))
     got = {r["user_id"]: (r["rating"], r["line_no"]) for r in valid.collect()}
     assert got == {1: (4.0, 1), 2: (4.0, 3), 3: (4.0, 4), 4: (4.0, 5), 12: (5.0, 13)}
     reasons = {r["line_no"]: r["reason"] for r in rejected.collect()}
@@ -318,7 +348,6 @@ def test_rating_line_formats(spark):
 
 
 def test_incremental_ingest_replaces_output_left_by_a_crash(spark, data_dir, scratch_dir):
-    from marquee.plans.ingest import _file_key
     lines = catalog(spark, os.path.join(data_dir, "sf0.01")).landing_lines
     clean = os.path.join(scratch_dir, "clean")
     crashed = os.path.join(scratch_dir, "crashed")
@@ -330,10 +359,11 @@ def test_incremental_ingest_replaces_output_left_by_a_crash(spark, data_dir, scr
     nxt = sorted(r[0] for r in duck_rows(
         "SELECT DISTINCT file_name FROM landing_lines WHERE file_name LIKE 'incoming/ratings/%'",
         os.path.join(data_dir, "sf0.01")) if r[0] not in done)[0]
+    key = spark.range(1).select(ingest.file_key(F.lit(nxt))).first()[0]
     stray = spark.createDataFrame([(1, 2, 3.0, None, nxt, 1)],
                                   "user_id bigint, movie_id bigint, rating double, rated_at timestamp, "
                                   "file_name string, line_no int")
-    stray.write.mode("append").parquet(os.path.join(crashed, "tables", "ratings", f"file_key={_file_key(nxt)}"))
+    stray.write.mode("append").parquet(os.path.join(crashed, "tables", "ratings", f"file_key={key}"))
     ingest.incremental_delivery_ingest(lines, crashed)
     for feed in ("movies", "movie_genres", "ratings"):
         a = Counter(spark_rows(spark.read.parquet(os.path.join(clean, "tables", feed))))
