@@ -43,30 +43,33 @@ def with_session_start(df: DataFrame, key: str, ts: str, gap_seconds: int, out:
 
     A session starts at a key's first row and wherever ``ts`` exceeds the
     previous row's by more than ``gap_seconds`` (exactly the gap stays in the
-    session).  Rows are first cut into fragments: runs inside one (key, bucket)
-    with no larger gap, found with one ordered pass per bucket.  The fragments
-    -- one row each, far fewer than rows -- are then chained per key in time
-    order, a fragment continuing the previous one's session when the gap between
-    them is small enough.  ``ts`` must not be NULL.
+    session).  Session starts are first found inside each (key, bucket).  Only a
+    bucket's first session can have begun earlier: one summary row per bucket
+    carries the start of the session that is still running from bucket to
+    bucket.  ``ts`` must not be NULL.
     """
     gap = F.lit(gap_seconds * 1_000_000)
-    b = df.withColumn("_b", _bucket(ts, bucket_seconds))
+
+    def far(earlier: Column, later: Column) -> Column:
+        return earlier.isNull() | (F.unix_micros(later) - F.unix_micros(earlier) > gap)
     w = Window.partitionBy(key, "_b").orderBy(ts)
-    prev = F.lag(ts).over(w)
-    b = b.withColumn("_open", (prev.isNull() | (F.unix_micros(ts) - F.unix_micros(prev) > gap)).cast("int"))
-    # A range frame counts every row tied with the current time, so tied rows
-    # always land in the same fragment whatever order they sort in.
-    b = b.withColumn("_frag", F.sum("_open").over(w.rangeBetween(Window.unboundedPreceding,
-                                                                    Window.currentRow)))
-    frags = b.groupBy(key, "_b", "_frag").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
-    wf = Window.partitionBy(key).orderBy("_b", "_frag")
-    before = F.lag("_last").over(wf)
-    starts = F.when(before.isNull() | (F.unix_micros("_first") - F.unix_micros(before) > gap), F.col("_first"))
-    chained = (frags.withColumn("_start", starts)
-               .withColumn(out, F.max("_start").over(wf.rowsBetween(Window.unboundedPreceding,
-                                                                     Window.currentRow)))
-               .select(key, "_b", "_frag", out))
-    return b.join(chained, [key, "_b", "_frag"]).drop("_b", "_open", "_frag")
+    b = df.withColumn("_b", _bucket(ts, bucket_seconds))
+    b = b.withColumn("_open", F.when(far(F.lag(ts).over(w), F.col(ts)), F.col(ts)))
+    # A range frame takes every row tied with the current time, so tied rows
+    # agree on their session whatever order they sort in.
+    b = b.withColumn("_start", F.max("_open").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    days = b.groupBy(key, "_b").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                                    F.max("_start").alias("_running"))
+    wd = Window.partitionBy(key).orderBy("_b")
+    # The start of the session running at the end of each bucket; NULL where it began earlier.
+    begun = F.when((F.col("_running") > F.col("_first")) | F.col("_new"), F.col("_running"))
+    days = (days.withColumn("_new", far(F.lag("_last").over(wd), F.col("_first")))
+            .withColumn("_begun", begun)
+            .withColumn("_carried", F.last("_begun", ignorenulls=True).over(
+                wd.rowsBetween(Window.unboundedPreceding, -1)))
+            .select(key, "_b", "_first", F.when(~F.col("_new"), F.col("_carried")).alias("_carried")))
+    start = F.when(F.col("_start") == F.col("_first"), F.coalesce("_carried", "_start")).otherwise(F.col("_start"))
+    return b.join(days, [key, "_b"]).withColumn(out, start).select(*df.columns, out)
 
 
 def _with_quote_state(df: DataFrame, order: WindowSpec, opened: Column, kept: Column) -> DataFrame:
