@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
 
@@ -31,6 +30,8 @@ from marquee.session import run_dir
 SHARD_TOKENS = 1 << 18
 #: Control bytes decoded at once, and pieces of text remembered per task.
 DECODE_BLOCK, MEMORY = 1 << 16, 1_000_000
+#: Pieces that the tokenizer gets as one text, as a call costs more than a short piece.
+TOGETHER = 64
 
 _CODES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
 #: Bytes that the four numbers of each control byte take together.
@@ -79,6 +80,21 @@ def _tokenizer(content: str) -> tuple[Callable, bool, dict[str, bytes]]:
     return encode, small == large, {}
 
 
+def _piece_ids(encode: Callable, pieces: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+    """The ids of each piece.  Pieces without a zero are encoded together, parted by zeros."""
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in encode(texts, add_special_tokens=False)]
+    apart, rest = [p for p in pieces if "0" in p], [p for p in pieces if "0" not in p]
+    yield from zip(apart, (ids.tobytes() for ids in ids_of(apart)))
+    (zero,) = ids_of(["0"])[0]
+    texts = [" 0 ".join([*rest[a: a + TOGETHER], ""]) for a in range(0, len(rest), TOGETHER)]
+    ids = np.concatenate([np.zeros(0, "<u4"), *ids_of(texts)])
+    data, start = ids.tobytes(), 0
+    for piece, end in zip(rest, (4 * np.flatnonzero(ids == zero)).tolist(), strict=True):
+        yield piece, data[start:end]
+        start = end + 4
+
+
 def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Ids of each text, in the order of ``texts``, with their place in that order."""
     sent = texts.sparkSession.sparkContext.broadcast(tokenizer)
@@ -94,14 +110,15 @@ def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 cut = [(text.lower() if uncased and text.isascii() else text).replace("\n", " ").split(" ") for text in texts]
                 if len(known) > MEMORY:
                     known.clear()
-                new = set().union(*cut).difference(known)
+                rows = [list(map(known.get, pieces)) for pieces in cut]
+                new = {p for pieces, row in zip(cut, rows) for p, found in zip(pieces, row) if found is None}
                 # A comma or full stop after a letter is a token of its own.
                 marked = {p for p in new if p[-1:] in (".", ",") and p[-2:-1].isascii() and p[:-1].isalpha()}
                 ask = [*(new - marked | {part for p in marked for part in (p[:-1], p[-1]) if part not in known})]
-                for piece, found in zip(ask, encode(ask, add_special_tokens=False)):
-                    known[piece] = array("I", found.ids).tobytes()
+                known.update(_piece_ids(encode, ask))
                 known.update((p, known[p[:-1]] + known[p[-1]]) for p in marked)
-                ids.extend(b"".join(map(known.__getitem__, pieces)) + end for pieces in cut)
+                ids.extend(b"".join([known[p] if found is None else found for p, found in zip(pieces, row)]) + end
+                           for pieces, row in zip(cut, rows))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("part"), pa.array(range(place, place + len(ids)), pa.int64()),
                  batch.column("id"), pa.array(ids, pa.binary())], ["part", "place", "id", "tokens"])
@@ -127,8 +144,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
     """Write ``docs`` to a new token file folder at ``path``, in ascending id order.
 
     ``tokenizer`` is the JSON of a tokenizer whose tokens never span white space, nor a letter
-    and the comma or full stop after it.  Special
-    tokens are added to no text; ``end_id`` ends every document, empty ones too.  Rows with
+    and the comma or full stop after it, and which has a token for a zero.  Special tokens are
+    added to no text; ``end_id`` ends every document, empty ones too.  Rows with
     a NULL id come first; rows that repeat an id are ordered by their text."""
     spark = docs.sparkSession
     texts = documents(docs, id_col, text_col)
