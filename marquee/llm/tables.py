@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.session import stored
 
-__all__ = ["documents", "filled", "in_slices", "quoted", "stored", "with_possible"]
+__all__ = ["document_key", "documents", "filled", "in_slices", "quoted", "stored", "with_possible"]
 
 #: Bits of the bitmap that says which keys a table may hold (4 MB).
 FILTER_BITS = 1 << 25
@@ -21,6 +21,13 @@ def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
 
 
+def document_key(id_col: str, text_col: str) -> Column:
+    """What tells documents apart when ids are NULL or repeated: the id with a hash of the
+    text.  Keys sort by id, NULL ids last."""
+    return F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).alias("id"),
+                    F.unhex(F.sha2(filled(F.col(text_col)), 256)).alias("sha"))
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """``batches`` in smaller ones, so that a task holds Python copies of few texts at once."""
     for batch in batches:

@@ -123,6 +123,20 @@ def test_near_duplicates(docs, rows):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), least[i]) for i in sets}
 
 
+def test_near_copies_go_whatever_their_ids(spark):
+    rng = random.Random(5)
+    prose = [" ".join(rng.choice(WORDS) for _ in range(80)) for _ in range(7)]
+    # Invented documents: clean texts without an id or under a shared one, and near copies.
+    rows = [(None, prose[0]), (None, prose[1]), (7, prose[2]), (7, prose[3]), (1, prose[4]), (7, prose[4] + " end"),
+            (None, prose[4] + " more"), (None, prose[5]), (None, prose[5] + " end"), (8, prose[6]), (8, prose[6]),
+            (None, "..."), (None, "!")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in near_dedup.drop_near_duplicates(docs).collect()]
+    one = [x for x in kept if x in rows[7:9]]
+    assert len(one) == 1
+    assert sorted(kept, key=str) == sorted([*rows[:5], *one, rows[9], *rows[11:]], key=str)
+
+
 @pytest.mark.parametrize("wide", [2, 1000])
 def test_repeated_text(docs, rows, wide):
     seen, expected = set(), {}
