@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import documents, stored
+from marquee.llm.tables import document_key, documents, quoted, stored
 
 SHINGLE = 5
 BITS = 64
@@ -135,7 +135,10 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text", **options) -> DataFrame:
     """``docs``, with all its columns, without documents that hold a passage of an item.
-    ``options`` are those of ``benchmark_passages``."""
-    found = benchmark_passages(docs, items, id_col, text_col, **options)
-    leaked = stored(found.select(F.col(id_col).alias("__leaked")).distinct(), "benchmark-leaked")
-    return docs.join(leaked, F.col(id_col).eqNullSafe(F.col("__leaked")), "left_anti")
+    Other texts under the same id, or without one, stay.  ``options`` are those of
+    ``benchmark_passages``."""
+    keyed = docs.withColumn("__key", document_key(id_col, text_col))
+    found = benchmark_passages(keyed, items, "__key", text_col, **options)
+    leaked = stored(found.select(F.col("__key").alias("__leaked")).distinct(), "benchmark-leaked")
+    return (keyed.join(leaked, F.col("__key") == F.col("__leaked"), "left_anti")
+            .select(*map(quoted, docs.columns)))

@@ -105,6 +105,18 @@ def test_benchmark_passages(spark):
     assert {(r.doc_id, r.item_id): round(r.similarity, 3) for r in found.collect()} == {(0, 0): 1, (1, 1): 0.804, (5, 3): 1}
 
 
+def test_only_texts_with_benchmark_passages_go(spark):
+    passage = " ".join(WORDS[:30])
+    # Invented documents: a leak and a clean text without an id, and the same under one id.
+    clean = [(None, "a clean text of six words"), (4, "another clean text of six words"), (5, None)]
+    leaks = [(None, f"before {passage} after"), (4, f"so {passage}")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in clean + leaks], SCHEMA)
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    left = decontaminate.drop_contaminated(docs, items)
+    assert left.columns == docs.columns
+    assert sorted([(r.doc_id, r.text) for r in left.collect()], key=str) == sorted(clean, key=str)
+
+
 def test_near_duplicates(docs, rows):
     import re
 
