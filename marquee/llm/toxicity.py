@@ -8,14 +8,15 @@ Examples lie in an inverted index cut into blocks.  The largest weight of each t
 block bounds the cosine of every example there, so a search visits blocks from the highest
 bound down and stops when no other block can hold a nearer example: the result is exact.
 
-The index is fitted on at most ``max_examples`` labelled rows, which bounds what is sent
-to executors.  Scoring reads every document whole, once, and shuffles nothing.
+Terms and examples come from at most ``max_examples`` labelled rows, which bounds what is
+sent to executors; how rare a term is, is counted over all documents.  Scoring reads every
+document whole, once, and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
@@ -110,7 +111,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch], chosen: frozenset[str] | No
                                          ["term", "before"])
 
 
-def _counted(counts: dict[str, int], pieces: list[str], known: dict[str, tuple[int, ...]]) -> dict[int, int]:
+def _counted(counts: dict[str, int], pieces: Iterable[str], known: dict[str, tuple[int, ...]]) -> dict[int, int]:
     found: dict[int, int] = {}
     for piece in pieces:
         if (terms := known.get(piece)) is None:
@@ -120,6 +121,26 @@ def _counted(counts: dict[str, int], pieces: list[str], known: dict[str, tuple[i
     return found
 
 
+def _inverse_frequency(texts: DataFrame, terms: dict[str, int]) -> np.ndarray:
+    """IDF of each term over all ``texts``."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[int, ...]] = {}
+        n = np.zeros(len(terms) + 1, np.int64)  # the last counts all documents
+        for batch in in_slices(batches):
+            if len(known) > 1_000_000:
+                known.clear()
+            for text in batch.column("text").to_pylist():
+                n[[*_counted(terms, set(text.split()), known), -1]] += 1
+        some = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(n[some])], ["term", "n"])
+
+    n = np.zeros(len(terms) + 1)
+    found = texts.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    for row in found.collect():
+        n[row["term"]] = row["n"]
+    return np.log((1 + n[-1]) / n[:-1])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ToxicityIndex:
     """Fit the index on rows of ``labels`` (``id_col``, ``label_col`` 0 or 1).
@@ -129,7 +150,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     chosen = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("id"), "id").limit(max_examples))
-    examples = stored(documents(docs, id_col, text_col).join(F.broadcast(chosen), "id")
+    texts = documents(docs, id_col, text_col)
+    examples = stored(texts.join(F.broadcast(chosen), "id")
                       .groupBy(F.xxhash64("text").alias("copy"), "toxic")
                       .agg(F.min(F.struct("id", "text")).alias("first"))
                       .select("toxic", "first.id", "first.text"), "toxicity-examples")
@@ -151,7 +173,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     kept = sorted(least.index[least >= 0.5])
     terms = {term: i for i, term in enumerate(kept)}
     total = max(1, sum(sizes.values()))
-    idf = np.log((1 + total) / n[kept].to_numpy(float)) if kept else np.zeros(0)
+    idf = _inverse_frequency(texts, terms) if kept else np.zeros(0)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[int, ...]] = {}

@@ -233,6 +233,14 @@ def test_toxicity_on_held_out_rows_and_exact_search(spark):
         assert np.allclose(cosines, np.sort(full[:, terms] @ weights)[::-1][: len(cosines)])
 
 
+def test_toxicity_weights_cover_documents_outside_the_sample(spark):
+    data = _labelled(spark)
+    index = toxicity.fit_toxicity(data, data.select("doc_id", "toxic"), max_examples=100)
+    held = [{t for piece in r.text.split() for t in toxicity._terms_of(piece)} for r in data.collect()]
+    expected = [np.log((1 + len(held)) / sum(term in h for h in held)) for term in index.terms]
+    assert len(index.terms) and np.allclose(index.idf, expected)
+
+
 def test_quality_tells_junk_from_prose(spark):
     rng = random.Random(4)
     prose = [" ".join(rng.choice(WORDS) for _ in range(80)) + "." for _ in range(150)]
