@@ -10,11 +10,14 @@ from marquee.operators.relational import (
     agg_argmax, distinct_genres, filter_positive, filter_year_range, first_release_year,
 )
 from marquee.schemas import MOVIES
+from marquee.session import stored
 from marquee.sources.tables import catalog
 
 MOVIE_COLUMNS = [f.name for f in MOVIES.fields]
 NUMERIC_COLUMNS = {"movie_id", "cost", "revenue", "popularity"}
 TEXT_COLUMNS = {"title", "summary", "duration"}
+#: Profit ranges that a release year is cut into for ranking.
+PROFIT_RANGES = 256
 
 
 def costed_movies(movies: DataFrame, min_year: int | None = None) -> DataFrame:
@@ -101,13 +104,33 @@ FROM d GROUP BY 1
 
 
 def profit_rank_within_year(movies: DataFrame) -> DataFrame:
-    """Every distinct costed movie row ranked by profit percentage within its release year."""
-    q = costed_movies(movies.distinct())
-    w = Window.partitionBy("year").orderBy(F.desc("profit"))
-    return q.select("year", "movie_id", "title", "profit",
-                    F.rank().over(w).alias("rank"),
-                    F.dense_rank().over(w).alias("dense_rank"),
-                    F.percent_rank().over(w).alias("pct"))
+    """Every distinct costed movie row ranked by profit percentage within its release year.
+
+    Equal profits are counted first, and each year's different profits are cut into ranges
+    of about the same size.  Ranks are found inside each range; one row per range carries
+    the counts of the higher ones, so no task sorts a whole year.
+    """
+    q = stored(costed_movies(movies.distinct()), "profit-rank-movies")
+    profits = stored(q.groupBy("year", "profit").agg(F.count("*").alias("n")), "profit-rank-profits")
+    shares = [k / PROFIT_RANGES for k in range(1, PROFIT_RANGES)]
+    bounds = profits.groupBy("year").agg(F.percentile_approx("profit", shares).alias("bounds"))
+    ranged = profits.join(F.broadcast(bounds), "year").select(
+        "year", "profit", "n", F.size(F.filter("bounds", lambda b: b < F.col("profit"))).alias("range"))
+
+    year = Window.partitionBy("year")
+    higher = year.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("year", "range").agg(F.sum("n").alias("rows"), F.count("*").alias("profits")).select(
+        "year", "range", F.sum("rows").over(year).alias("n_year"),
+        F.coalesce(F.sum("rows").over(higher), F.lit(0)).alias("rows_above"),
+        F.coalesce(F.sum("profits").over(higher), F.lit(0)).alias("profits_above"))
+    inside = Window.partitionBy("year", "range").orderBy(F.desc("profit"))
+    before = F.coalesce(F.sum("n").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = stored(ranged.join(F.broadcast(ranges), ["year", "range"]).select(
+        "year", "profit", "n_year", (F.col("rows_above") + before + 1).cast("int").alias("rank"),
+        (F.col("profits_above") + F.row_number().over(inside)).cast("int").alias("dense_rank")), "profit-ranks")
+    pct = F.when(F.col("n_year") > 1, (F.col("rank") - 1) / (F.col("n_year") - 1)).otherwise(F.lit(0.0))
+    return q.join(ranks, ["year", "profit"]).select(
+        "year", "movie_id", "title", "profit", "rank", "dense_rank", pct.alias("pct"))
 
 
 PROFIT_RANK_WITHIN_YEAR_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.joins import join_stored
 from marquee.operators.topk import top_k_per_group
+from marquee.plans import catalogue
 from marquee.plans import operators as blocks
 from marquee.sources.delivery import movie_records
 from tests.oracle import assert_same
@@ -122,3 +123,23 @@ def test_join_to_a_computed_side_splits_a_hot_key(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_profit_ranks_need_no_window_over_a_year(spark):
+    # Invented movies: most of them in one year, with many equal profits.
+    rng = random.Random(4)
+    rows = [(i, f"t{i}", f"{2001 if i % 9 else 2002 + i % 4}-05-01", 100, 100 + rng.choice([5, rng.randint(1, 900)]))
+            for i in range(3000)] + [(5000, "alone", "1990-01-01", 10, 20)]
+    movies = spark.createDataFrame(rows, "movie_id long, title string, day string, cost long, revenue long").select(
+        "movie_id", "title", F.to_date("day").alias("release_date"), "cost", "revenue")
+    ranked = catalogue.profit_rank_within_year(movies)
+    assert "Window" not in ranked._jdf.queryExecution().executedPlan().toString()
+    years = {}
+    for _, _, day, cost, revenue in rows:
+        years.setdefault(int(day[:4]), []).append((revenue - cost) * 100 / cost)
+    found = ranked.collect()
+    assert len(found) == len(rows)
+    for year, profits in years.items():
+        order, different = sorted(profits, reverse=True), sorted(set(profits), reverse=True)
+        expected = {p: (order.index(p) + 1, k + 1, order.index(p) / max(1, len(order) - 1)) for k, p in enumerate(different)}
+        assert all((r["rank"], r.dense_rank, r.pct) == expected[r.profit] for r in found if r.year == year)
