@@ -69,7 +69,10 @@ def run_csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_load_by_format(spark: SparkSession, root: str) -> DataFrame:
-    return load_by_format(spark, table_path(root, "movies"), "parquet", MOVIES)
+    """Movies loaded from Parquet, written as CSV, and loaded again from there."""
+    path = f"{run_dir(spark, 'load_by_format')}/movies_csv"
+    write_csv(load_by_format(spark, table_path(root, "movies"), "parquet", MOVIES), path)
+    return load_by_format(spark, path, "csv", MOVIES)
 
 
 def run_sql_over_views(spark: SparkSession, root: str) -> DataFrame:

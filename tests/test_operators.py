@@ -143,3 +143,12 @@ def test_profit_ranks_need_no_window_over_a_year(spark):
         order, different = sorted(profits, reverse=True), sorted(set(profits), reverse=True)
         expected = {p: (order.index(p) + 1, k + 1, order.index(p) / max(1, len(order) - 1)) for k, p in enumerate(different)}
         assert all((r["rank"], r.dense_rank, r.pct) == expected[r.profit] for r in found if r.year == year)
+
+
+def test_load_by_format_reads_csv_and_equals_parquet(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    loaded = blocks.run_load_by_format(spark, root)
+    assert "FileScan csv" in loaded._jdf.queryExecution().executedPlan().toString()
+    parquet = blocks.run_scan_parquet(spark, root)
+    assert loaded.dtypes == parquet.dtypes
+    assert loaded.exceptAll(parquet).isEmpty() and parquet.exceptAll(loaded).isEmpty()
