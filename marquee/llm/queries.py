@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
-    byte_bpe, decontaminate, exact_dedup, line_dedup, near_dedup, pii, quality, repeated_text, token_files,
-    toxicity,
+    byte_bpe, decontaminate, exact_dedup, line_dedup, near_dedup, packing, pii, quality, repeated_text,
+    token_files, toxicity,
 )
 from marquee.sources.tables import table_path
 
@@ -99,3 +99,9 @@ def run_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without 100-byte strings that start earlier."""
     found = repeated_text.drop_repeated_text(_read(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences: where each piece lies, and its checksum."""
+    pieces = packing.pack(_read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
