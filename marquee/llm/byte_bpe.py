@@ -29,7 +29,7 @@ from marquee.llm.tables import documents, in_slices
 #: The published split pattern of the vocabularies this reads.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Documents whose new pieces are encoded together, and stretches of text that a worker remembers.
-TOGETHER, MEMORY = 4000, 1_000_000
+TOGETHER, MEMORY = 2000, 600_000
 _WITHIN_SPACE, _AFTER_WORD = re.compile(r"\s (?:\s|$)").search, re.compile(r"(?<=\S)(?= )").split
 
 
