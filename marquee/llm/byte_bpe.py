@@ -17,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +136,7 @@ class Encoder:
         if len(self._known) > MEMORY:
             self._known = {"": b""}
         cut = [stretches(text) for text in texts]
-        self._learn([*{stretch for row in cut for stretch in row if stretch not in self._known}])
+        self._learn([*{*chain.from_iterable(cut)}.difference(self._known)])
         return [b"".join(map(self._known.__getitem__, row)) for row in cut]
 
     def decode(self, ids: bytes) -> bytes:

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import document_key, documents, quoted, stored
+from marquee.llm.tables import documents, keyed_rows, stored
 
 SHINGLE = 5
 BITS = 64
@@ -137,8 +137,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     """``docs``, with all its columns, without documents that hold a passage of an item.
     Other texts under the same id, or without one, stay.  ``options`` are those of
     ``benchmark_passages``."""
-    keyed = docs.withColumn("__key", document_key(id_col, text_col))
-    found = benchmark_passages(keyed, items, "__key", text_col, **options)
-    leaked = stored(found.select(F.col("__key").alias("__leaked")).distinct(), "benchmark-leaked")
-    return (keyed.join(leaked, F.col("__key") == F.col("__leaked"), "left_anti")
-            .select(*map(quoted, docs.columns)))
+    keyed = keyed_rows(docs, id_col, text_col)
+    found = benchmark_passages(keyed, items, "key", "text", **options)
+    leaked = stored(found.select("key").distinct(), "benchmark-leaked")
+    return keyed.join(leaked, "key", "left_anti").select("row.*")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import documents, filled, quoted, stored, with_possible
+from marquee.llm.tables import documents, keyed_rows, stored, with_possible
 
 
 def md5_bytes(text: Column) -> Column:
@@ -71,9 +71,7 @@ def _groups(rows: DataFrame, keep: str, *keys: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           keep: str = "smallest") -> DataFrame:
     """``docs`` with all its columns, one row for each different text."""
-    kept = exact_duplicates(docs, id_col, text_col, keep).filter("kept").select(
-        F.col(id_col).alias("__kept_id"), F.unhex("text_sha256").alias("__kept_sha"))
-    keyed = docs.withColumn("__sha", F.unhex(F.sha2(filled(F.col(text_col)), 256)))
-    same = F.col(id_col).eqNullSafe(F.col("__kept_id")) & (F.col("__sha") == F.col("__kept_sha"))
-    return (keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "__sha"])
-            .select(*map(quoted, docs.columns)))
+    texts = documents(docs, id_col, text_col)
+    kept = exact_duplicates(texts, "id", "text", keep).filter("kept").select(
+        F.struct(F.col("id").isNull().alias("unknown"), "id", F.unhex("text_sha256").alias("sha")).alias("key"))
+    return keyed_rows(docs, id_col, text_col).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import mixed, shingle_sets
-from marquee.llm.tables import document_key, documents, in_slices, quoted, stored
+from marquee.llm.tables import documents, in_slices, keyed_rows, stored
 from marquee.operators.graph import connected_components
 
 #: 38 bands of 5 minima miss a pair at similarity 0.8 once in three million.  The minima left
@@ -184,8 +184,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs``, with all its columns, and one document of each group of near duplicates: the
     one with the smallest id.  Different texts are different documents, also under a NULL or
     repeated id; rows that repeat both id and text are one."""
-    keyed = docs.withColumn("__key", document_key(id_col, text_col))
-    kept = near_duplicates(keyed, "__key", text_col, percent).filter("kept").select(
-        F.col("__key").alias("__kept"))
-    return (keyed.join(kept, F.col("__key") == F.col("__kept"), "left_semi")
-            .dropDuplicates(["__key"]).select(*map(quoted, docs.columns)))
+    keyed = keyed_rows(docs, id_col, text_col)
+    kept = near_duplicates(keyed, "key", "text", percent).filter("kept").select("key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

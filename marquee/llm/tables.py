@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.session import stored
 
-__all__ = ["document_key", "documents", "filled", "in_slices", "quoted", "stored", "with_possible"]
+__all__ = ["document_key", "documents", "filled", "in_slices", "keyed_rows", "quoted", "stored", "with_possible"]
 
 #: Bits of the bitmap that says which keys a table may hold (4 MB).
 FILTER_BITS = 1 << 25
@@ -28,6 +28,13 @@ def document_key(id_col: str, text_col: str) -> Column:
                     F.unhex(F.sha2(filled(F.col(text_col)), 256)).alias("sha"))
 
 
+def keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``key``, ``text`` and ``row``, which holds all columns of ``docs`` and so keeps their names
+    apart from those that a join adds.  ``select("row.*")`` gives them back."""
+    return docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"),
+                       F.struct(*map(quoted, docs.columns)).alias("row"))
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """``batches`` in smaller ones, so that a task holds Python copies of few texts at once."""
     for batch in batches:

@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -103,22 +104,18 @@ def _tokenised(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encode, uncased, known = _tokenizer(sent.value)
         end, place = np.array([end_id], "<u4").tobytes(), 0
         for batch in in_slices(batches):
-            ids = []
-            for start in range(0, batch.num_rows, 128):
-                # White space parts tokens, so each piece between spaces has its own ids.
-                texts = batch.column("text").slice(start, 128).to_pylist()
-                cut = [(text.lower() if uncased and text.isascii() else text).replace("\n", " ").split(" ") for text in texts]
-                if len(known) > MEMORY:
-                    known.clear()
-                rows = [list(map(known.get, pieces)) for pieces in cut]
-                new = {p for pieces, row in zip(cut, rows) for p, found in zip(pieces, row) if found is None}
-                # A comma or full stop after a letter is a token of its own.
-                marked = {p for p in new if p[-1:] in (".", ",") and p[-2:-1].isascii() and p[:-1].isalpha()}
-                ask = [*(new - marked | {part for p in marked for part in (p[:-1], p[-1]) if part not in known})]
-                known.update(_piece_ids(encode, ask))
-                known.update((p, known[p[:-1]] + known[p[-1]]) for p in marked)
-                ids.extend(b"".join([known[p] if found is None else found for p, found in zip(pieces, row)]) + end
-                           for pieces, row in zip(cut, rows))
+            # White space parts tokens, so each piece between spaces has its own ids.
+            cut = [(text.lower() if uncased and text.isascii() else text).replace("\n", " ").split(" ")
+                   for text in batch.column("text").to_pylist()]
+            if len(known) > MEMORY:
+                known.clear()
+            new = {*chain.from_iterable(cut)}.difference(known)
+            # A comma or full stop after a letter is a token of its own.
+            marked = {p for p in new if p[-1:] in (".", ",") and p[-2:-1].isascii() and p[:-1].isalpha()}
+            known.update(_piece_ids(encode, [*(new - marked | {
+                part for p in marked for part in (p[:-1], p[-1]) if part not in known})]))
+            known.update((p, known[p[:-1]] + known[p[-1]]) for p in marked)
+            ids = [b"".join(map(known.__getitem__, pieces)) + end for pieces in cut]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("part"), pa.array(range(place, place + len(ids)), pa.int64()),
                  batch.column("id"), pa.array(ids, pa.binary())], ["part", "place", "id", "tokens"])

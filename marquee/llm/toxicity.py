@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.tables import documents, filled, in_slices, stored
 
-#: Labelled rows the index is fitted on, drawn by a hash of their id.
+#: Labelled texts the index is fitted on, drawn by a hash of the text.
 MAX_EXAMPLES = 30_000
 #: Neighbours that vote, and examples per index block.
 NEIGHBOURS, BLOCK = 15, 128
@@ -70,12 +70,12 @@ class ToxicityIndex:
         return terms, weights / np.linalg.norm(weights)
 
     def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest cosine, and it; ties go to the lower number."""
+        """The ``k`` examples with the highest cosine, and it, with all that tie with the last."""
         terms, weights = self.vector(counts)
         bounds = weights @ self.highest[terms]
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < cosines[-1] - 1e-12:
+            if bounds[block] <= 0 or len(best) >= k and bounds[block] < cosines[k - 1] - 1e-9:
                 break
             here = np.zeros(BLOCK)
             for term, weight in zip(terms, weights):
@@ -83,7 +83,9 @@ class ToxicityIndex:
                 here[self.example[a:b] - block * BLOCK] += weight * self.weight[a:b]
             some = np.flatnonzero(here)
             best, cosines = np.concatenate([best, some + block * BLOCK]), np.concatenate([cosines, here[some]])
-            order = np.lexsort((best, -cosines))[:k]
+            order = np.lexsort((best, -cosines))
+            if len(order) > k:
+                order = order[cosines[order] >= cosines[order[k - 1]] - 1e-9]
             best, cosines = best[order], cosines[order]
         return best, cosines
 
@@ -146,14 +148,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Fit the index on rows of ``labels`` (``id_col``, ``label_col`` 0 or 1).
 
     Rows with a NULL id or label are left out; an id labelled twice counts as toxic if any
-    label says so.  Repeated texts with the same label are one example."""
-    chosen = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-              .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("id"), "id").limit(max_examples))
+    label says so.  Repeated texts with the same label are one example.  Examples are chosen
+    and ordered by their texts, so other ids for the same texts change no score."""
+    known = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+             .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic")))
     texts = documents(docs, id_col, text_col)
-    examples = stored(texts.join(F.broadcast(chosen), "id")
-                      .groupBy(F.xxhash64("text").alias("copy"), "toxic")
-                      .agg(F.min(F.struct("id", "text")).alias("first"))
+    copy = F.xxhash64("text").alias("copy")
+    chosen = (texts.select("id", copy).join(known, "id").groupBy("copy", "toxic").agg(F.min("id").alias("id"))
+              .orderBy("copy", "toxic").limit(max_examples))
+    examples = stored(texts.select("id", "text", copy).join(F.broadcast(chosen), ["id", "copy"])
+                      .groupBy("copy", "toxic").agg(F.min(F.struct("id", "text")).alias("first"))
                       .select("toxic", "first.id", "first.text"), "toxicity-examples")
     sizes = dict(examples.groupBy("toxic").count().collect())
 
@@ -190,7 +194,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     bare = {row["toxic"]: row["count"] for row in bare}
     share = sizes.get(1, 0) / total
     without = (bare.get(1, 0) + share) / (sum(bare.values()) + 1)
-    own = sorted(rows.filter(F.size("terms") > 0).collect())
+    own = sorted(rows.filter(F.size("terms") > 0).collect(), key=lambda r: (*sorted(zip(r.terms, r.counts)), (r.toxic, r.id)))
     return _index(terms, idf, own, share, without)
 
 

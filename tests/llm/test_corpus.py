@@ -117,6 +117,21 @@ def test_only_texts_with_benchmark_passages_go(spark):
     assert sorted([(r.doc_id, r.text) for r in left.collect()], key=str) == sorted(clean, key=str)
 
 
+def test_dropping_documents_keeps_columns_of_any_name(spark):
+    from pyspark.sql import functions as F
+
+    names = ("__key __kept __leaked __sha __kept_id __kept_sha key row unknown id sha kept hash component_id "
+             "text_sha256 n_shingles node a.b").split()
+    passage = " ".join(WORDS[:30])
+    rows = [(1, "one clean text of seven words here"), (2, "another clean text with seven words here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "*", *[F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in names])
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    for left in (exact_dedup.drop_exact_duplicates(docs), near_dedup.drop_near_duplicates(docs),
+                 decontaminate.drop_contaminated(docs, items)):
+        assert left.columns == docs.columns and sorted(left.collect()) == sorted(docs.collect())
+
+
 def test_near_duplicates(docs, rows):
     import re
 
@@ -229,8 +244,26 @@ def test_toxicity_on_held_out_rows_and_exact_search(spark):
         full[index.example[a:b], term] = index.weight[a:b]
     for term in range(len(index.terms)):
         terms, weights = index.vector({term: 2, 0: 1})
-        _, cosines = index.nearest({term: 2, 0: 1})
-        assert np.allclose(cosines, np.sort(full[:, terms] @ weights)[::-1][: len(cosines)])
+        best, cosines = index.nearest({term: 2, 0: 1})
+        every = full[:, terms] @ weights
+        least = max(np.sort(every)[-toxicity.NEIGHBOURS], 1e-12)
+        assert sorted(best) == np.flatnonzero(every >= least - 1e-9).tolist()  # with all that tie
+        assert np.allclose(cosines, every[best])
+
+
+def test_toxicity_scores_do_not_depend_on_ids_or_order(spark):
+    from pyspark.sql import functions as F
+
+    data = _labelled(spark)
+    scores = []
+    for new_id in ("doc_id", "1000 - doc_id", "doc_id * 7919 % 1000"):
+        renamed = data.withColumn("new", F.expr(new_id)).repartition(5, "new")
+        docs = renamed.select(F.col("new").alias("doc_id"), "text")
+        labels = renamed.filter("doc_id < 200").select(F.col("new").alias("doc_id"), "toxic")
+        index = toxicity.fit_toxicity(docs, labels, max_examples=150)
+        found = toxicity.toxicity(docs, index).join(renamed.withColumnRenamed("doc_id", "old"), F.col("new") == F.col("doc_id"))
+        scores.append([r.score for r in found.orderBy("old").collect()])
+    assert np.allclose(scores[0], scores[1], atol=1e-9) and np.allclose(scores[0], scores[2], atol=1e-9)
 
 
 def test_toxicity_weights_cover_documents_outside_the_sample(spark):
