@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from marquee.plans.catalogue import top_profit_by_year
 from marquee.plans.ratings import high_rater_share
 from marquee.schemas import MOVIES, RATINGS
-from marquee.session import run_dir, stored
+from marquee.session import path_exists, run_dir, stored
 from marquee.sources.csv_files import read_back_csv, write_csv
 from marquee.sources.delivery import (
     FEEDS, OUTPUT_COLUMNS, delivery_order, feed_rows, path_date, split_rows, with_delivery_info,
@@ -63,24 +63,26 @@ def run_ingest_rating_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------------- merges
 
-def upsert_movies(movies: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One current row per movie: its last delivered record, else its best catalogue row.
-
-    The best catalogue row has the largest popularity, then revenue (NULL lowest),
-    then the lowest title, then the lowest other values in schema order.
-    """
-    last = (delivered.groupBy("movie_id")
-            .agg(F.max_by(F.struct(*MOVIE_COLUMNS[1:]), F.struct(*delivery_order())).alias("_r"))
-            .select("movie_id", "_r.*", F.lit("delivery").alias("source")))
-
+def best_catalogue_rows(movies: DataFrame) -> DataFrame:
+    """One row per movie: the one with the largest popularity, then revenue (NULL lowest), then
+    the lowest title, then the lowest other values in schema order."""
     def desc_nulls_low(c):
         return [F.col(c).isNull(), -F.col(c)]
     order = F.struct(*desc_nulls_low("popularity"), *desc_nulls_low("revenue"),
                      F.col("title").isNull(), F.col("title"),
                      *[F.col(c) for c in MOVIE_COLUMNS if c not in ("movie_id", "popularity", "revenue", "title")])
-    kept = (movies.join(last.select("movie_id"), "movie_id", "left_anti")
-            .groupBy("movie_id").agg(F.min_by(F.struct(*MOVIE_COLUMNS[1:]), order).alias("_r"))
-            .select("movie_id", "_r.*", F.lit("catalogue").alias("source")))
+    return (movies.groupBy("movie_id").agg(F.min_by(F.struct(*MOVIE_COLUMNS[1:]), order).alias("_r"))
+            .select("movie_id", "_r.*"))
+
+
+def upsert_movies(movies: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One current row per movie: its last delivered record, else its best catalogue row."""
+    last = (delivered.groupBy("movie_id")
+            .agg(F.max_by(F.struct(*MOVIE_COLUMNS[1:]), F.struct(*delivery_order())).alias("_r"))
+            .select("movie_id", "_r.*", F.lit("delivery").alias("source")))
+
+    kept = best_catalogue_rows(movies.join(last.select("movie_id"), "movie_id", "left_anti"))
+    kept = kept.withColumn("source", F.lit("catalogue"))
     return last.unionByName(kept)
 
 
@@ -189,7 +191,7 @@ def convert_deliveries(landing_lines: DataFrame, out: str, overwrite: bool = Fal
     unless ``overwrite``, raised before anything is written.  Returns one row per feed with rows written and rejected."""
     mode = "overwrite" if overwrite else "errorifexists"
     spark = landing_lines.sparkSession
-    existing = [p for f in FEEDS for p in (f"{out}/{f}", f"{out}/quarantine/{f}") if _exists(spark, p)]
+    existing = [p for f in FEEDS for p in (f"{out}/{f}", f"{out}/quarantine/{f}") if path_exists(spark, p)]
     if existing and not overwrite:
         raise FileExistsError(f"output exists: {', '.join(existing)}")
     counts = []
@@ -219,11 +221,6 @@ INCREMENTAL_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def file_key(file_name: Column) -> Column:
     """The partition of a delivery file in the loaded tables."""
     return F.substring(F.sha2(file_name, 256), 1, 32)
@@ -247,7 +244,7 @@ def incremental_delivery_ingest(landing_lines: DataFrame, state_dir: str,
     done = f"{state_dir}/done"
     pending = (with_delivery_info(landing_lines).where(F.col("feed").isin(*FEEDS))
                .groupBy("file_name", "feed", "delivery_date").agg(F.count("*").alias("n_lines")))
-    if _exists(spark, done):
+    if path_exists(spark, done):
         pending = pending.join(spark.read.schema(INCREMENTAL_SCHEMA).json(done), "file_name", "left_anti")
     if max_files is not None:
         pending = pending.orderBy("delivery_date", "file_name").limit(max_files)
@@ -273,7 +270,7 @@ def incremental_delivery_ingest(landing_lines: DataFrame, state_dir: str,
          .select("file_name", "feed", "n_lines", F.coalesce("n_loaded", none).alias("n_loaded"),
                  F.coalesce("n_rejected", none).alias("n_rejected"))
          .write.mode("append").json(done))
-    if not _exists(spark, done):
+    if not path_exists(spark, done):
         return spark.createDataFrame([], INCREMENTAL_SCHEMA)
     return spark.read.schema(INCREMENTAL_SCHEMA).json(done)
 

@@ -32,12 +32,20 @@ LANDING_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+RATING_ARRIVALS = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    T.StructField("batch_no", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    *RATINGS.fields,
+])
+
 TABLES = {
     "movies": MOVIES,
     "movie_genres": MOVIE_GENRES,
     "ratings": RATINGS,
     "genre_sample": MOVIE_GENRES,
     "landing_lines": LANDING_LINES,
+    "rating_arrivals": RATING_ARRIVALS,
 }
 
 JOINED_RATING_COLUMNS = ["movie_id", "genre", "user_id", "rating", "rated_at"]

@@ -33,6 +33,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/marquee/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 

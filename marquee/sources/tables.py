@@ -65,6 +65,10 @@ class Catalog:
     def landing_lines(self) -> DataFrame:
         return load_table(self.spark, self.root, "landing_lines")
 
+    @property
+    def rating_arrivals(self) -> DataFrame:
+        return load_table(self.spark, self.root, "rating_arrivals")
+
 
 def catalog(spark: SparkSession, root: str) -> Catalog:
     return Catalog(spark, root)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["movies", "movie_genres", "ratings", "genre_sample", "landing_lines"]
+TABLES = ["movies", "movie_genres", "ratings", "genre_sample", "landing_lines", "rating_arrivals"]
 
 
 def _norm(v):
