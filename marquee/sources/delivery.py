@@ -155,14 +155,16 @@ def movie_records(landing_lines: DataFrame, chunk: int = 4096) -> DataFrame:
                     F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text")))
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of a well-formed CSV record, unquoted, as an array of strings."""
+def csv_fields(record: Column, missing: Column | None = None) -> Column:
+    """The fields of a well-formed CSV record, unquoted, as an array of strings; ``missing``
+    stands for an unquoted empty field (by default the empty string)."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
     parts = rf'(?s)^"({QUOTED})"(.*+)'
 
     def unquote(x):
         inner = F.replace(F.regexp_extract(x, parts, 1), F.lit('""'), F.lit('"'))
-        return F.when(F.startswith(x, F.lit('"')), F.concat(inner, F.regexp_extract(x, parts, 2))).otherwise(x)
+        return F.when(F.startswith(x, F.lit('"')), F.concat(inner, F.regexp_extract(x, parts, 2))).when(
+            x != "", x).otherwise(F.lit("") if missing is None else missing)
     return F.transform(raw, unquote)
 
 

@@ -15,6 +15,7 @@ from marquee.operators.joins import join_stored
 from marquee.operators.topk import top_k_per_group
 from marquee.plans import catalogue
 from marquee.plans import operators as blocks
+from marquee.sources import csv_files
 from marquee.sources.delivery import movie_records
 from tests.oracle import assert_same
 
@@ -145,10 +146,12 @@ def test_profit_ranks_need_no_window_over_a_year(spark):
         assert all((r["rank"], r.dense_rank, r.pct) == expected[r.profit] for r in found if r.year == year)
 
 
-def test_load_by_format_reads_csv_and_equals_parquet(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
+def test_load_by_format_reads_csv_and_equals_parquet(spark, data_dir, monkeypatch):
+    root, read = f"{data_dir}/sf0.001", []
+    scan = csv_files.scan_csv_records
+    monkeypatch.setattr(csv_files, "scan_csv_records", lambda *a, **k: read.append(a[1]) or scan(*a, **k))
     loaded = blocks.run_load_by_format(spark, root)
-    assert "FileScan csv" in loaded._jdf.queryExecution().executedPlan().toString()
+    assert len(read) == 1 and spark.read.text(read[0]).count() > 0
     parquet = blocks.run_scan_parquet(spark, root)
     assert loaded.dtypes == parquet.dtypes
     assert loaded.exceptAll(parquet).isEmpty() and parquet.exceptAll(loaded).isEmpty()
