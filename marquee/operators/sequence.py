@@ -131,3 +131,20 @@ def with_record_start(df: DataFrame, key: str, pos: str, opened: str, kept: str,
     local = F.when(F.col("_first") == 0, F.col("_last0")).otherwise(F.col("_last1"))
     start = F.when(inside | ~F.col(empty), F.coalesce(local, F.col("_open_before")))
     return j.withColumn(out, start).select(*df.columns, out)
+
+
+def with_earlier_mean(df: DataFrame, key: str, ts: str, value: str, count_out: str, mean_out: str,
+                      bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add the number of the key's rows with a strictly earlier ``ts`` and their mean ``value``
+    (NULL over no rows).  ``ts`` and ``value`` must not be NULL."""
+    b = df.withColumn("_b", _bucket(ts, bucket_seconds))
+    earlier = Window.partitionBy(key, "_b").orderBy(F.unix_micros(ts)).rangeBetween(Window.unboundedPreceding, -1)
+    local = b.withColumn("_n", F.count("*").over(earlier)).withColumn("_s", F.sum(value).over(earlier))
+    days = b.groupBy(key, "_b").agg(F.count("*").alias("_n"), F.sum(value).alias("_s"))
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(key, "_b", F.sum("_n").over(before).alias("_n_before"), F.sum("_s").over(before).alias("_s_before"))
+    none = F.lit(0)
+    count = F.col("_n") + F.coalesce("_n_before", none)
+    total = F.coalesce("_s", none) + F.coalesce("_s_before", none)
+    return local.join(days, [key, "_b"]).select(
+        *df.columns, count.alias(count_out), F.when(count > 0, total / count).alias(mean_out))
