@@ -151,7 +151,8 @@ def movies_quality_report(movies: DataFrame) -> DataFrame:
     """Per catalogue column: rows, NULLs, zeros, empty and untrimmed strings, distinct values.
 
     One aggregation pass computes every figure; the single result row is then
-    unpivoted to one row per column.
+    unpivoted to one row per column.  Texts are told apart by their SHA-256, so
+    that no long summary is shuffled.
     """
     untrimmed = r"^[ \t\n]|[ \t\n]$"
     aggs = [F.count("*").alias("n_rows")]
@@ -162,7 +163,8 @@ def movies_quality_report(movies: DataFrame) -> DataFrame:
         if c in TEXT_COLUMNS:
             aggs.append(F.count_if(F.col(c) == "").alias(f"{c}__empty"))
             aggs.append(F.count_if(F.col(c).rlike(untrimmed)).alias(f"{c}__untrimmed"))
-        aggs.append(F.count_distinct(c).alias(f"{c}__distinct"))
+        value = F.unhex(F.sha2(c, 256)) if c in TEXT_COLUMNS else F.col(c)
+        aggs.append(F.count_distinct(value).alias(f"{c}__distinct"))
     one = movies.agg(*aggs)
     none = F.lit(None).cast("bigint")
     rows = [F.struct(
