@@ -3,6 +3,7 @@ stored twice, wherever the stream is cut or stopped."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -57,3 +58,17 @@ def test_audit_finds_missing_and_repeated_rows(spark, data_dir):
         first.orderBy("arrival_id", ascending=False).limit(1))
     row = jobs.audit_arrivals(arrivals, first, sink).orderBy("batch_no").first()
     assert (row.n_at_stop, row.n_missing, row.n_repeated) == (5, 2, 1) and row.n_stored == row.n_arrived - 1
+
+
+def test_batches_are_written_together_and_read_in_order(spark, scratch_dir):
+    """The jobs that store arrivals do not grow with the batches, whose files are aged by their number."""
+    rows = spark.range(400).selectExpr(
+        "id AS arrival_id", "(id * 7) % 40 AS batch_no", "timestamp'2026-12-01' AS arrived_at", "id AS user_id",
+        "id AS movie_id", "3.0D AS rating", "timestamp'2026-12-01' AS rated_at")
+    spark.sparkContext.setJobGroup("arrivals", "arrivals")
+    jobs.write_arrival_files(rows, f"{scratch_dir}/arrivals")
+    ran = spark.sparkContext.statusTracker().getJobIdsForGroup("arrivals")
+    spark.sparkContext.setJobGroup("others", "others")
+    assert len(ran) < 10
+    files = glob.glob(f"{scratch_dir}/arrivals/*/*.parquet")
+    assert len(files) == 40 and sorted(files) == sorted(files, key=os.path.getmtime)
