@@ -74,3 +74,9 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir, scratch_dir):
     result = jobs.run_stream_dedupe_ratings(spark, os.path.dirname(folder))
     rows = spark.read.parquet(folder).where("rated_at IS NOT NULL").distinct()
     assert result.count() == rows.count() > 0 and result.exceptAll(rows).isEmpty()
+
+
+def test_latest_ratings_keep_no_streaming_state(spark, data_dir, scratch_dir):
+    """What came before is not held in memory or written again with each batch."""
+    assert jobs.run_stream_latest_rating_state(spark, f"{data_dir}/sf0.001", scratch_dir).count() > 0
+    assert os.path.isdir(f"{scratch_dir}/checkpoint/commits") and not os.path.exists(f"{scratch_dir}/checkpoint/state")
