@@ -246,3 +246,12 @@ def test_near_duplicates_with_a_group_of_copies(spark):
     want = {**copies, **{(a, 6): near for a in range(1, 6)}}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v) for k, v in want.items())
+
+
+def test_movies_with_few_raters_need_small_sketches(spark):
+    """The sketch in use holds single values until there are many, and counts a few exactly."""
+    from marquee.plans.approx import approx_distinct_raters_per_movie
+    ratings = spark.range(60_000).selectExpr("id % 3 AS user_id", "id div 3 AS movie_id", "4.0D AS rating")
+    counts = approx_distinct_raters_per_movie(ratings)
+    assert "hll_sketch_agg" in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in counts.select("n_users_est", "n_ratings").distinct().collect()} == {(3, 3)}
