@@ -9,9 +9,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import join_stored
+from marquee.operators.sequence import frequent_keys, with_bucket, with_earlier_mean
 from marquee.operators.topk import top_k_per_group
 from marquee.plans import catalogue
 from marquee.plans import operators as blocks
@@ -155,3 +157,19 @@ def test_load_by_format_reads_csv_and_equals_parquet(spark, data_dir, monkeypatc
     parquet = blocks.run_scan_parquet(spark, root)
     assert loaded.dtypes == parquet.dtypes
     assert loaded.exceptAll(parquet).isEmpty() and parquet.exceptAll(loaded).isEmpty()
+
+
+def test_only_frequent_keys_are_cut_into_days(spark):
+    """Made-up ratings: one user with a third of the rows, 3,000 others with two rows in different years."""
+    day = F.timestamp_seconds(F.col("id") * 86_400)
+    many = spark.range(6000).select((F.col("id") % 3000).alias("user_id"), day.alias("rated_at"), (F.col("id") % 5).cast("double").alias("rating"))
+    one = spark.range(3000).select(F.lit(-1).cast("long").alias("user_id"), day.alias("rated_at"), F.lit(1.0).alias("rating"))
+    df = many.unionByName(one)
+    buckets = with_bucket(df, "user_id", "rated_at", 86_400, frequent_keys(df, "user_id")).groupBy("user_id").agg(
+        F.count_distinct("_b").alias("n")).collect()
+    assert {r["user_id"]: r["n"] for r in buckets}[-1] == 3000
+    assert sum(r["n"] == 0 for r in buckets) > 2000  # the search returns at most 1,000 keys
+    plain = Window.partitionBy("user_id").orderBy(F.unix_micros("rated_at")).rangeBetween(Window.unboundedPreceding, -1)
+    want = df.select("*", F.count("*").over(plain).alias("n"), F.avg("rating").over(plain).alias("m"))
+    got = with_earlier_mean(df, "user_id", "rated_at", "rating", "n", "m")
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
