@@ -12,13 +12,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marquee.operators import sequence
 from marquee.operators.joins import join_stored
 from marquee.operators.sequence import frequent_keys, with_bucket, with_earlier_mean
 from marquee.operators.topk import top_k_per_group
-from marquee.plans import catalogue
+from marquee.plans import catalogue, genres
 from marquee.plans import operators as blocks
+from marquee.plans.sessions import user_rating_sessions
 from marquee.sources import csv_files
 from marquee.sources.delivery import movie_records
+from marquee.sources.tables import catalog
 from tests.oracle import assert_same
 
 
@@ -173,3 +176,10 @@ def test_only_frequent_keys_are_cut_into_days(spark):
     want = df.select("*", F.count("*").over(plain).alias("n"), F.avg("rating").over(plain).alias("m"))
     got = with_earlier_mean(df, "user_id", "rated_at", "rating", "n", "m")
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+@pytest.mark.parametrize("job", [genres.user_favorite_genre])
+def test_genres_per_user_need_one_shuffle_of_the_ratings(spark, data_dir, job):
+    tables = catalog(spark, os.path.join(data_dir, "sf0.001"))
+    plan = job(tables.ratings, tables.movie_genres)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
