@@ -178,7 +178,7 @@ def test_only_frequent_keys_are_cut_into_days(spark):
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
 
 
-@pytest.mark.parametrize("job", [genres.user_favorite_genre])
+@pytest.mark.parametrize("job", [genres.user_favorite_genre, genres.user_genre_affinity])
 def test_genres_per_user_need_one_shuffle_of_the_ratings(spark, data_dir, job):
     tables = catalog(spark, os.path.join(data_dir, "sf0.001"))
     plan = job(tables.ratings, tables.movie_genres)._jdf.queryExecution().executedPlan().toString()
