@@ -183,3 +183,11 @@ def test_genres_per_user_need_one_shuffle_of_the_ratings(spark, data_dir, job):
     tables = catalog(spark, os.path.join(data_dir, "sf0.001"))
     plan = job(tables.ratings, tables.movie_genres)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(") == 1
+
+
+def test_sessions_are_the_same_with_and_without_cuts(spark, data_dir, monkeypatch):
+    ratings = catalog(spark, os.path.join(data_dir, "sf0.001")).ratings
+    cut = user_rating_sessions(ratings)
+    monkeypatch.setattr(sequence, "FREQUENT_SHARE", 0.5)
+    whole = user_rating_sessions(ratings)
+    assert cut.exceptAll(whole).isEmpty() and whole.exceptAll(cut).isEmpty()
