@@ -310,6 +310,15 @@ def test_incremental_ingest_resumes_exactly_once(spark, data_dir, scratch_dir):
         python_rating_records(os.path.join(data_dir, "sf0.01")))
 
 
+def test_incremental_ingest_writes_one_file_per_delivery_file(spark, data_dir, scratch_dir):
+    lines = catalog(spark, os.path.join(data_dir, "sf0.01")).landing_lines
+    state = os.path.join(scratch_dir, "few_files")
+    report = spark_rows(ingest.incremental_delivery_ingest(lines, state))
+    for feed in ("movies", "movie_genres", "ratings"):
+        written = spark.read.parquet(f"{state}/tables/{feed}").inputFiles()
+        assert len(written) == sum(1 for r in report if r[1] == feed and r[3]), feed
+
+
 def test_export_round_trip(spark, data_dir, scratch_dir):
     for folder in _folders(data_dir):
         movies = catalog(spark, folder).movies
