@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators import sequence
+from marquee.operators import parts, sequence
 from marquee.operators.joins import join_stored
 from marquee.operators.sequence import frequent_keys, with_bucket, with_earlier_mean
 from marquee.operators.topk import top_k_per_group
@@ -191,3 +191,12 @@ def test_sessions_are_the_same_with_and_without_cuts(spark, data_dir, monkeypatc
     monkeypatch.setattr(sequence, "FREQUENT_SHARE", 0.5)
     whole = user_rating_sessions(ratings)
     assert cut.exceptAll(whole).isEmpty() and whole.exceptAll(cut).isEmpty()
+
+
+@pytest.mark.parametrize("job", [genres.user_favorite_genre])
+def test_more_ratings_are_grouped_by_genre_in_more_parts(spark, data_dir, monkeypatch, job):
+    tables = catalog(spark, os.path.join(data_dir, "sf0.001"))
+    monkeypatch.setattr(parts, "PART_ROWS", tables.ratings.count() // 60)
+    plan = job(tables.ratings, tables.movie_genres)._jdf.queryExecution().executedPlan().toString()
+    (n,) = re.findall(r"hashpartitioning\(user_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert 50 <= int(n) <= 61
