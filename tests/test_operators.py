@@ -200,3 +200,11 @@ def test_more_ratings_are_grouped_by_genre_in_more_parts(spark, data_dir, monkey
     plan = job(tables.ratings, tables.movie_genres)._jdf.queryExecution().executedPlan().toString()
     (n,) = re.findall(r"hashpartitioning\(user_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)
     assert 50 <= int(n) <= 61
+
+
+def test_more_ratings_are_cut_into_sessions_in_more_parts(spark, data_dir, monkeypatch):
+    ratings = catalog(spark, os.path.join(data_dir, "sf0.001")).ratings
+    monkeypatch.setattr(parts, "PART_ROWS", ratings.count() // 60)
+    plan = user_rating_sessions(ratings)._jdf.queryExecution().executedPlan().toString()
+    found = [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(found) >= 3 and all(50 <= n <= 61 for n in found)
