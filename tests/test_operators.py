@@ -18,6 +18,7 @@ from marquee.operators.sequence import frequent_keys, with_bucket, with_earlier_
 from marquee.operators.topk import top_k_per_group
 from marquee.plans import catalogue, genres
 from marquee.plans import operators as blocks
+from marquee.plans.joins import genre_limit_join
 from marquee.plans.sessions import user_rating_sessions
 from marquee.sources import csv_files
 from marquee.sources.delivery import movie_records
@@ -208,3 +209,20 @@ def test_more_ratings_are_cut_into_sessions_in_more_parts(spark, data_dir, monke
     plan = user_rating_sessions(ratings)._jdf.queryExecution().executedPlan().toString()
     found = [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)]
     assert len(found) >= 3 and all(50 <= n <= 61 for n in found)
+
+
+def test_one_movies_ratings_are_sorted_in_many_parts(spark):
+    """Made-up ratings, all of one movie."""
+    ratings = spark.range(5000).select(
+        F.col("id").alias("user_id"), F.lit(1).cast("long").alias("movie_id"), F.lit(3.0).alias("rating"),
+        F.timestamp_seconds("id").alias("rated_at"))
+    pairs = spark.createDataFrame([(1, "Drama"), (1, None), (2, "War")], "movie_id long, genre string")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        joined = genre_limit_join(ratings, pairs, "sort_merge")
+        per_part = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert sum(per_part) == 10_000 and max(per_part) < 10_000
