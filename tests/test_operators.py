@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee.operators import parts, sequence
-from marquee.operators.joins import join_stored
+from marquee.operators.joins import join_stored, physical_join_operators
 from marquee.operators.sequence import frequent_keys, with_bucket, with_earlier_mean
 from marquee.operators.topk import top_k_per_group
 from marquee.plans import catalogue, genres
@@ -203,6 +203,25 @@ def test_more_ratings_are_grouped_by_genre_in_more_parts(spark, data_dir, monkey
     assert 50 <= int(n) <= 61
 
 
+@pytest.mark.parametrize("job", [genres.user_favorite_genre, genres.user_genre_affinity])
+def test_a_movies_ratings_are_not_sorted_to_find_its_genres(spark, data_dir, job):
+    tables = catalog(spark, os.path.join(data_dir, "sf0.001"))
+    broadcast = job(tables.ratings, tables.movie_genres)
+    expected = broadcast.collect()
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        shuffled = job(tables.ratings, tables.movie_genres)
+        assert physical_join_operators(shuffled) == ["ShuffledHashJoin"]
+        found = shuffled.collect()
+    finally:
+        spark.conf.set(key, before)
+    assert [r[:3] for r in sorted(found)] == [r[:3] for r in sorted(expected)]
+    for got, want in zip(sorted(found), sorted(expected)):
+        assert got[3:] == pytest.approx(want[3:])
+
+
 def test_more_ratings_are_cut_into_sessions_in_more_parts(spark, data_dir, monkeypatch):
     ratings = catalog(spark, os.path.join(data_dir, "sf0.001")).ratings
     monkeypatch.setattr(parts, "PART_ROWS", ratings.count() // 60)
